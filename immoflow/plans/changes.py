@@ -55,11 +55,9 @@ def diff(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
 class CrawlInputs:
     """The parsed crawl of one archive, computed once and shared by every output."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, stored: DataFrame | None = None):
-        self.spark = spark
-        pages = read_table(spark, data_dir, "web_pages")
-        self.replies = read_table(spark, data_dir, "geocode_replies")
-        self.stored = stored if stored is not None else load_listings(spark, data_dir)
+    def __init__(self, pages: DataFrame, replies: DataFrame, stored: DataFrame):
+        self.replies = replies
+        self.stored = stored
         search_rows = crawl.latest_search_rows(pages)
         card_rows = crawl.cards_from_rows(search_rows)
         self.cards = crawl.dedupe(card_rows).checkpoint(eager=True)
@@ -117,6 +115,14 @@ class CrawlInputs:
         return pending_lookups(addresses, self.replies)
 
 
+def crawl_inputs(spark: SparkSession, data_dir: str) -> CrawlInputs:
+    return CrawlInputs(
+        read_table(spark, data_dir, "web_pages"),
+        read_table(spark, data_dir, "geocode_replies"),
+        load_listings(spark, data_dir),
+    )
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed URLs between the crawl snapshot and the stored listings, classified."""
     cards = crawl.dedupe(crawl.extract_cards(spark, data_dir))
@@ -125,19 +131,19 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_detail_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs of new listings whose detail page is still missing or unusable."""
-    inputs = CrawlInputs(spark, data_dir)
+    inputs = crawl_inputs(spark, data_dir)
     return inputs.pending_detail_fetches(inputs.changes())
 
 
 def pending_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of new listings still needing a geocoder lookup, with the encoded query."""
-    inputs = CrawlInputs(spark, data_dir)
+    inputs = crawl_inputs(spark, data_dir)
     return inputs.pending_geocodes(inputs.changes())
 
 
 def new_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rows of listings new to the crawl, ready to insert."""
-    inputs = CrawlInputs(spark, data_dir)
+    inputs = crawl_inputs(spark, data_dir)
     return inputs.new_rows(inputs.changes())
 
 
@@ -180,23 +186,27 @@ def history_rows(applied: DataFrame, full_new_rows: DataFrame, batch_ts: dt.date
 
 def run_refresh(
     spark: SparkSession,
-    data_dir: str,
     store_root: str,
+    pages: DataFrame,
+    replies: DataFrame,
+    listings: DataFrame,
     batch_ts: dt.datetime = DEFAULT_BATCH_TS,
     batch_id: str | None = None,
 ) -> VersionedStore:
-    """Apply one archived crawl to the current state in ``store_root`` and publish the result.
+    """Apply one archived crawl (``pages`` and ``replies``) to the current state in
+    ``store_root`` and publish the result.
 
-    The starting state is the latest published ``state`` of the store, or the stored
-    listings of ``data_dir`` for a new store. A batch already published is skipped.
+    The starting state is the latest published ``state`` of the store, or ``listings`` for
+    a new store. A batch already published is skipped, so a restart never appends history
+    twice.
     """
     store = VersionedStore(spark, store_root)
     batch_id = batch_id or batch_ts.isoformat()
     if store.is_published(batch_id):
         return store
     current = store.current("state")
-    stored = normalize(current) if current is not None else load_listings(spark, data_dir)
-    inputs = CrawlInputs(spark, data_dir, stored)
+    stored = normalize(current if current is not None else listings)
+    inputs = CrawlInputs(pages, replies, stored)
     changes = inputs.changes().checkpoint(eager=True)
     applied = inputs.applied_changes().checkpoint(eager=True)
     new_rows = inputs.new_rows(applied)
@@ -214,10 +224,21 @@ def run_refresh(
     return store
 
 
+def run_refresh_from_dir(spark: SparkSession, data_dir: str, store_root: str,
+                         batch_ts: dt.datetime = DEFAULT_BATCH_TS, batch_id: str | None = None) -> VersionedStore:
+    return run_refresh(
+        spark, store_root,
+        read_table(spark, data_dir, "web_pages"),
+        read_table(spark, data_dir, "geocode_replies"),
+        read_table(spark, data_dir, "listings"),
+        batch_ts, batch_id,
+    )
+
+
 def refresh(spark: SparkSession, data_dir: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS, store_root: str | None = None) -> DataFrame:
     """The next current table after applying the archived crawl to the stored listings."""
     root = store_root or fresh_path(spark, "refresh")
-    store = run_refresh(spark, data_dir, root, batch_ts)
+    store = run_refresh_from_dir(spark, data_dir, root, batch_ts)
     return store.current("state").select(*LISTING_NAMES)
 
 
@@ -226,5 +247,5 @@ def refresh_history(spark: SparkSession, data_dir: str, batch_ts: dt.datetime =
     """The history rows one refresh appends: full rows for new listings, sparse for the rest."""
     root = store_root or fresh_path(spark, "refresh")
     batch_id = batch_ts.isoformat()
-    store = run_refresh(spark, data_dir, root, batch_ts, batch_id)
+    store = run_refresh_from_dir(spark, data_dir, root, batch_ts, batch_id)
     return spark.read.parquet(store.batch_path("history", batch_id))

@@ -193,22 +193,30 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_pages")
 
 
-def search_page_rows(pages: DataFrame) -> DataFrame:
-    """Parsed rows of every status-200 result page copy (cards plus the advertised text)."""
-    src = pages.where((F.col("kind") == "search") & (F.col("http_status") == 200)).select(
+def search_page_copies(pages: DataFrame) -> DataFrame:
+    """Status-200 result page copies as ``(source, search_key, page_no, fetched_at, _h, html)``."""
+    return pages.where((F.col("kind") == "search") & (F.col("http_status") == 200)).select(
         *PAGE_KEY, "fetched_at", markup_hash().alias("_h"), "html"
     )
-    return src.mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
+
+
+def parse_search_copies(copies: DataFrame) -> DataFrame:
+    """Parsed rows (cards plus the advertised text) of result page copies."""
+    return copies.select(*PAGE_KEY, "fetched_at", "_h", "html").mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
+
+
+def search_page_rows(pages: DataFrame) -> DataFrame:
+    """Parsed rows of every status-200 result page copy (cards plus the advertised text)."""
+    return parse_search_copies(search_page_copies(pages))
 
 
 def latest_search_rows(pages: DataFrame) -> DataFrame:
     """Parsed rows of the latest copy of each result page (ties: greatest markup)."""
     rows = search_page_rows(pages).checkpoint(eager=True)
-    raw = pages.where((F.col("kind") == "search") & (F.col("http_status") == 200)).select(
-        *PAGE_KEY, "fetched_at", markup_hash().alias("_h"), "html"
-    )
-    winners = latest_copies(rows, raw, PAGE_KEY)
-    return join_null_safe(rows, winners, PAGE_KEY + ["fetched_at", "_h"], "left_semi")
+    winners = latest_copies(rows, search_page_copies(pages), PAGE_KEY)
+    chosen = join_null_safe(rows, winners, PAGE_KEY + ["fetched_at", "_h"], "left_semi")
+    # A copy archived twice as the very same row parses to the same rows: keep one.
+    return chosen.dropDuplicates(PAGE_KEY + ["fetched_at", "_h", "position"])
 
 
 def cards_from_rows(rows: DataFrame) -> DataFrame:
