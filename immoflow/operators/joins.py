@@ -27,3 +27,15 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols) -> "F.Column":
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    For CPU-heavy per-row work (pair distances, page parsing) on an input stored in few
+    files; a large input already has more partitions than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -19,8 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, geodesic_km
-from immoflow.operators.joins import broadcast_if_small
+from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, reduced_latitude, with_geodesic_km
+from immoflow.operators.joins import broadcast_if_small, spread
 
 # Longest geodesic on the WGS-84 ellipsoid is about 20,004 km (pole to pole); any radius
 # at or above this bound covers every pair.
@@ -77,11 +77,12 @@ def within_radius(
         .withColumn("_cx", F.explode(neighbour_x))
         .drop("_ty", "_tx")
     )
+    expanded = expanded.withColumn("_tb", reduced_latitude(t_lat))
     py, px = _cells(F.col(lat), F.col(lon), dlat, dlon, n_lon)
-    keyed = pts.withColumn("_cy", py).withColumn("_cx", px)
+    keyed = spread(pts).withColumn("_cy", py).withColumn("_cx", px).withColumn("_pb", reduced_latitude(lat))
     pairs = keyed.join(broadcast_if_small(expanded), ["_cy", "_cx"]).drop("_cy", "_cx")
-    dist = geodesic_km(F.col(lat), F.col(lon), F.col(t_lat), F.col(t_lon))
-    return pairs.withColumn("distance_km", dist).where(F.col("distance_km") <= F.lit(float(radius_km)))
+    out = with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", beta1="_pb", beta2="_tb", max_km=float(radius_km))
+    return out.drop("_pb", "_tb")
 
 
 def nearest_distance(

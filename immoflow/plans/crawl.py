@@ -23,6 +23,7 @@ from immoflow.functions.text import (
     strict_int,
     trim_ws,
 )
+from immoflow.operators.joins import spread
 from immoflow.operators.latest import join_null_safe, latest_copies, markup_hash
 from immoflow.operators.markup import parse_html
 from immoflow.sources.tables import read_table
@@ -202,7 +203,8 @@ def search_page_copies(pages: DataFrame) -> DataFrame:
 
 def parse_search_copies(copies: DataFrame) -> DataFrame:
     """Parsed rows (cards plus the advertised text) of result page copies."""
-    return copies.select(*PAGE_KEY, "fetched_at", "_h", "html").mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
+    src = spread(copies.select(*PAGE_KEY, "fetched_at", "_h", "html"))
+    return src.mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
 
 
 def search_page_rows(pages: DataFrame) -> DataFrame:
@@ -296,7 +298,7 @@ def detail_page_rows(pages: DataFrame) -> DataFrame:
     src = pages.where(F.col("kind") == "detail").select(
         "url", "source", "fetched_at", "http_status", markup_hash().alias("_h"), "html"
     )
-    return src.mapInPandas(_detail_page_rows, DETAIL_ROWS_SCHEMA)
+    return spread(src).mapInPandas(_detail_page_rows, DETAIL_ROWS_SCHEMA)
 
 
 def _usable(source: str | None = None) -> Column:
