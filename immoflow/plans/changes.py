@@ -64,10 +64,8 @@ class CrawlInputs:
         self.cards_without_url = crawl.cards_without_url(card_rows)
         self.completeness = crawl.completeness(search_rows).checkpoint(eager=True)
         detail_rows = crawl.detail_page_rows(pages).checkpoint(eager=True)
-        latest = crawl.latest_usable_details(pages, detail_rows)
-        self.details = (
-            latest.select("url", "source").join(crawl.all_details(latest), "url").checkpoint(eager=True)
-        )
+        latest = crawl.latest_usable_details(pages, detail_rows).checkpoint(eager=True)
+        self.details = crawl.all_details(latest).checkpoint(eager=True)
         self.detail_rows = detail_rows
         self.geo = flatten(self.replies)
 

@@ -328,32 +328,39 @@ def _last_wins_map(entries: Column) -> Column:
     return F.map_from_entries(kept)
 
 
-def main_specs_map(labels: Column) -> Column:
-    """Source A main specs: ``3 chambres`` -> {chambres: 3}. Newlines are removed, white-space
+def main_specs_entries(labels: Column) -> Column:
+    """Source A main specs: ``3 chambres`` -> (chambres, 3). Newlines are removed, white-space
     runs become one space, and the text is split at its first space; labels without a
     space are skipped."""
     cleaned = F.transform(labels, lambda t: collapse_ws(F.regexp_replace(t, "\n", "")))
     parts = F.transform(cleaned, lambda t: F.split(t, " ", 2))
     pairs = F.filter(parts, lambda p: F.size(p) == 2)
-    entries = F.transform(pairs, lambda p: F.struct(p[1].alias("k"), p[0].alias("v")))
-    return _last_wins_map(entries)
+    return F.transform(pairs, lambda p: F.struct(p[1].alias("k"), p[0].alias("v")))
 
 
-def dotted_rows_map(rows: Column) -> Column:
+def dotted_rows_entries(rows: Column) -> Column:
     """Source A dotted rows: first non-blank line is the label, the next one the value."""
     lines = F.transform(rows, lambda t: F.filter(F.transform(F.split(t, "\n"), lambda x: trim_ws(x)), lambda x: x != ""))
     pairs = F.filter(lines, lambda ls: F.size(ls) >= 2)
-    entries = F.transform(pairs, lambda ls: F.struct(ls[0].alias("k"), ls[1].alias("v")))
-    return _last_wins_map(entries)
+    return F.transform(pairs, lambda ls: F.struct(ls[0].alias("k"), ls[1].alias("v")))
 
 
-def list_items_map(items: Column) -> Column:
+def list_items_entries(items: Column) -> Column:
     """Source B list items: accent-folded, trimmed, split at each newline together with an
     optional space and colon before it and the white space after it; two-part items only."""
     parts = F.transform(items, lambda t: F.split(trim_ws(fold_accents(t)), f"{WS}?:?\n{WS}*"))
     pairs = F.filter(parts, lambda p: F.size(p) == 2)
-    entries = F.transform(pairs, lambda p: F.struct(p[0].alias("k"), p[1].alias("v")))
-    return _last_wins_map(entries)
+    return F.transform(pairs, lambda p: F.struct(p[0].alias("k"), p[1].alias("v")))
+
+
+def with_spec_maps(df: DataFrame, specs: dict[str, Column], keep: list[str]) -> DataFrame:
+    """Adds one label -> value map per entry array of ``specs``.
+
+    The entry arrays are computed in their own projection first, so the last-wins rule,
+    which looks at every entry, reads a finished array instead of re-deriving it.
+    """
+    staged = df.select(*keep, *[e.alias(f"_e_{name}") for name, e in specs.items()])
+    return staged.select(*keep, *[_last_wins_map(F.col(f"_e_{name}")).alias(name) for name in specs])
 
 
 def first_alias_int(m: Column, labels: list[str]) -> Column:
@@ -385,9 +392,10 @@ DETAIL_COLUMNS = [
 
 def details_a(latest: DataFrame) -> DataFrame:
     """Typed attributes of source A detail pages."""
-    rows = latest.where(F.col("source") == SOURCE_A).select(
-        "url", main_specs_map(F.col("main_labels")).alias("m"), dotted_rows_map(F.col("dotted")).alias("o"),
-        "living_text", "lot_text",
+    rows = with_spec_maps(
+        latest.where(F.col("source") == SOURCE_A),
+        {"m": main_specs_entries(F.col("main_labels")), "o": dotted_rows_entries(F.col("dotted"))},
+        ["url", "living_text", "lot_text"],
     )
     m, o = F.col("m"), F.col("o")
     return rows.select(
@@ -408,8 +416,8 @@ def details_a(latest: DataFrame) -> DataFrame:
 
 def details_b(latest: DataFrame) -> DataFrame:
     """Typed attributes and both taxes of source B detail pages."""
-    rows = latest.where(F.col("source") == SOURCE_B).select(
-        "url", list_items_map(F.col("items")).alias("m"), "lot_text"
+    rows = with_spec_maps(
+        latest.where(F.col("source") == SOURCE_B), {"m": list_items_entries(F.col("items"))}, ["url", "lot_text"]
     )
     m = F.col("m")
     return rows.select(
@@ -441,18 +449,29 @@ def details_source_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_details(latest: DataFrame) -> DataFrame:
-    """Attributes of both sources in one frame (taxes dropped)."""
-    return details_a(latest).unionByName(details_b(latest).select(*DETAIL_COLUMNS))
+    """Attributes of both sources in one frame with their ``source`` (taxes dropped)."""
+    a = details_a(latest).withColumn("source", F.lit(SOURCE_A))
+    b = details_b(latest).select(*DETAIL_COLUMNS).withColumn("source", F.lit(SOURCE_B))
+    return a.unionByName(b)
 
 
 def spec_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw label-to-value specification maps of every usable detail page."""
     latest = latest_usable_details(_pages(spark, data_dir))
     is_a = F.col("source") == SOURCE_A
-    return latest.select(
+    maps = with_spec_maps(
+        latest,
+        {
+            "main": main_specs_entries(F.col("main_labels")),
+            "dotted": dotted_rows_entries(F.col("dotted")),
+            "items": list_items_entries(F.col("items")),
+        },
+        ["url", "source"],
+    )
+    return maps.select(
         "url", "source",
-        F.when(is_a, main_specs_map(F.col("main_labels"))).alias("main_specs"),
-        F.when(is_a, dotted_rows_map(F.col("dotted"))).otherwise(list_items_map(F.col("items"))).alias("row_specs"),
+        F.when(is_a, F.col("main")).alias("main_specs"),
+        F.when(is_a, F.col("dotted")).otherwise(F.col("items")).alias("row_specs"),
     )
 
 
