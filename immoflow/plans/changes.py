@@ -85,13 +85,23 @@ class CrawlInputs:
             .drop("_blocked")
         )
 
+    def details_for(self, urls: DataFrame) -> DataFrame:
+        """One detail row per URL of ``urls`` (with its diff ``source``) from either site's
+        pages; a page of the URL's own site is preferred."""
+        joined = urls.select("url", F.col("source").alias("_want")).join(self.details, "url")
+        attrs = [c for c in crawl.DETAIL_COLUMNS if c != "url"]
+        best = joined.groupBy("url").agg(
+            F.min_by(F.struct(*attrs), F.struct((F.col("source") != F.col("_want")).alias("other"), "source")).alias("d")
+        )
+        return best.select("url", *[F.col(f"d.{c}").alias(c) for c in attrs])
+
     def new_rows(self, changes: DataFrame, only_absent: bool = True) -> DataFrame:
-        """Full listing rows for ``new`` URLs that have a usable detail page of their source."""
+        """Full listing rows for ``new`` URLs that have a usable detail page."""
         new = changes.where(F.col("action") == "new").select("url", "source")
         if only_absent:
             new = new.join(self.stored.select("url"), "url", "left_anti")
         card = self.cards.select("url", F.col("price").cast("double").alias("price"), "address")
-        rows = new.join(self.details, ["url", "source"]).join(card, "url", "left")
+        rows = self.details_for(new).join(card, "url", "left")
         geo = self.geo.select("address", "latitude", "longitude", "postal_code", "fsa")
         rows = rows.join(geo, "address", "left")
         return rows.select(*LISTING_NAMES)
@@ -107,8 +117,8 @@ class CrawlInputs:
         return missing.join(last, "url", "left").select("url", "source", "last_status")
 
     def pending_geocodes(self, changes: DataFrame) -> DataFrame:
-        new = changes.where(F.col("action") == "new").select("url", "source")
-        with_page = new.join(self.details.select("url", "source"), ["url", "source"], "left_semi")
+        new = changes.where(F.col("action") == "new").select("url")
+        with_page = new.join(self.details.select("url"), "url", "left_semi")
         addresses = with_page.join(self.cards.select("url", "address"), "url")
         return pending_lookups(addresses, self.replies)
 
@@ -247,3 +257,30 @@ def refresh_history(spark: SparkSession, data_dir: str, batch_ts: dt.datetime =
     batch_id = batch_ts.isoformat()
     store = run_refresh_from_dir(spark, data_dir, root, batch_ts, batch_id)
     return spark.read.parquet(store.batch_path("history", batch_id))
+
+
+def market_changes_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per FSA, what one crawl changes: new listings, price changes and sales (completeness
+    guard applied), and the mean relative price change in percent.
+
+    Stored listings give the FSA of price changes and sales; a new listing's FSA comes
+    from its geocoded card address. Changes whose FSA is unknown are left out.
+    """
+    inputs = crawl_inputs(spark, data_dir)
+    applied = inputs.applied_changes()
+    stored_fsa = inputs.stored.select("url", "fsa")
+    old = applied.where(F.col("action").isin("price_change", "sold")).join(stored_fsa, "url", "left")
+    new = inputs.new_rows(applied, only_absent=False).select("url", "fsa").withColumn("action", F.lit("new"))
+    change_pct = F.when(
+        F.col("action") == "price_change",
+        (F.col("price").cast("double") - F.col("old_price")) / F.col("old_price") * 100,
+    )
+    rows = old.select("fsa", "action", change_pct.alias("pct")).unionByName(
+        new.select("fsa", "action", F.lit(None).cast("double").alias("pct"))
+    )
+    return rows.where(F.col("fsa").isNotNull()).groupBy("fsa").agg(
+        F.count(F.when(F.col("action") == "new", 1)).alias("new_listings"),
+        F.count(F.when(F.col("action") == "price_change", 1)).alias("price_changes"),
+        F.count(F.when(F.col("action") == "sold", 1)).alias("sales"),
+        F.avg("pct").alias("mean_price_change_pct"),
+    )
