@@ -92,7 +92,7 @@ def _with_zone_counts(df: DataFrame, counts: DataFrame) -> DataFrame:
 
 def amenity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each amenity type recorded in each listing FSA (0 when none)."""
-    zones = load_listings(spark, data_dir).where(F.col("fsa").isNotNull()).select("fsa").distinct()
+    zones = load_listings(spark, data_dir, require=("fsa",)).select("fsa").distinct()
     return _with_zone_counts(zones, amenity_counts_by_fsa(spark, data_dir)).select("fsa", *COUNT_COLUMNS.values())
 
 
@@ -206,17 +206,25 @@ def _colour(layer_col: F.Column) -> F.Column:
 
 
 def zone_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every placed listing, its own point and every amenity point of its FSA, with colours."""
-    homes = load_listings(spark, data_dir).where(
-        F.col("fsa").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select("url", "fsa", "latitude", "longitude")
+    """For every placed listing, its own point and every amenity point of its FSA, with colours.
+
+    The amenity points are gathered into one array per FSA (the amenity tables are small
+    and do not grow with the listings) and broadcast; each listing then emits its own point
+    followed by its zone's points in a single pass over the listings.
+    """
+    homes = load_listings(spark, data_dir, require=("fsa", "latitude", "longitude")).select(
+        "url", "fsa", "latitude", "longitude"
+    )
     pts = amenities_by_fsa(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    own = homes.select("url", F.lit("Logement").alias("layer"), "latitude", "longitude")
-    near = homes.select("url", "fsa").join(broadcast_if_small(pts), "fsa").select(
-        "url", F.col("type").alias("layer"), "latitude", "longitude"
+    point = "struct<layer:string,latitude:double,longitude:double>"
+    per_zone = pts.groupBy("fsa").agg(
+        F.collect_list(F.struct(F.col("type").alias("layer"), "latitude", "longitude")).alias("pts")
     )
-    both = own.unionByName(near)
-    return both.select("url", "layer", "latitude", "longitude", _colour(F.col("layer")).alias("color"))
+    joined = homes.join(broadcast_if_small(per_zone), "fsa", "left")
+    own = F.struct(F.lit("Logement").alias("layer"), F.col("latitude"), F.col("longitude"))
+    layers = F.concat(F.array(own), F.coalesce(F.col("pts"), F.array().cast(f"array<{point}>")))
+    out = joined.select("url", F.inline(layers))
+    return out.select("url", "layer", "latitude", "longitude", _colour(F.col("layer")).alias("color"))
 
 
 def _zone_avg(df: DataFrame) -> DataFrame:
@@ -233,7 +241,7 @@ def listing_details_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing FSA: listing count, mean and exact median price, amenity row counts."""
-    df = load_listings(spark, data_dir).where(F.col("fsa").isNotNull()).select("fsa", "price")
+    df = load_listings(spark, data_dir, require=("fsa",)).select("fsa", "price")
     base = df.groupBy("fsa").agg(F.count(F.lit(1)).alias("listing_count"), F.avg("price").alias("avg_price"))
     med = exact_median(df, "price", ["fsa"]).withColumnRenamed("median", "median_price")
     counts = amenity_counts_by_fsa(spark, data_dir)
@@ -271,7 +279,7 @@ def listing_amenities_by_postal_code(spark: SparkSession, data_dir: str) -> Data
 
 def listings_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a listing and a metro stop row at exactly the same coordinates."""
-    homes = load_listings(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    homes = load_listings(spark, data_dir, require=("latitude", "longitude"))
     stops = read_table(spark, data_dir, "metro_stops").where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     stops = broadcast_if_small(stops.select("latitude", "longitude", "stop_id", "route_id", "stop_name"))
     return homes.select("url", "latitude", "longitude").join(stops, ["latitude", "longitude"]).select(

@@ -30,9 +30,23 @@ def normalize(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalized listings every downstream job reads."""
-    return normalize(read_table(spark, data_dir, "listings"))
+def load_listings(spark: SparkSession, data_dir: str, require: tuple[str, ...] = ()) -> DataFrame:
+    """The normalized listings every downstream job reads.
+
+    ``require`` names columns that must be present (non-null after normalisation). Their
+    test is stated on the raw columns as well (not null, not empty, not NaN), which the
+    Parquet reader receives as pushed filters; normalisation alone would hide it.
+    """
+    raw = read_table(spark, data_dir, "listings")
+    types = dict(LISTING_COLUMNS)
+    for name in require:
+        cond = F.col(name).isNotNull()
+        if isinstance(types[name], T.StringType):
+            cond = cond & (F.col(name) != F.lit(""))
+        elif isinstance(types[name], T.DoubleType):
+            cond = cond & ~F.isnan(F.col(name))
+        raw = raw.where(cond)
+    return normalize(raw)
 
 
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +147,7 @@ def mappable(df: DataFrame) -> DataFrame:
 
 def mappable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with an address and both coordinates, which can be placed on a map."""
-    return mappable(load_listings(spark, data_dir))
+    return mappable(load_listings(spark, data_dir, require=("address", "latitude", "longitude")))
 
 
 def locate(df: DataFrame) -> DataFrame:
@@ -151,7 +165,7 @@ def locate(df: DataFrame) -> DataFrame:
 
 def locate_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each listed address to one map position."""
-    return locate(load_listings(spark, data_dir))
+    return locate(load_listings(spark, data_dir, require=("address", "latitude", "longitude")))
 
 
 NORMALIZED_LISTINGS_SQL = """

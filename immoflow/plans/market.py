@@ -17,17 +17,17 @@ def _zone_avg(df: DataFrame, key: str) -> DataFrame:
 
 def avg_price_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listing price for each FSA (null when no price is known there)."""
-    return _zone_avg(load_listings(spark, data_dir), "fsa")
+    return _zone_avg(load_listings(spark, data_dir, require=("fsa",)), "fsa")
 
 
 def avg_price_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listing price for each exact postal code."""
-    return _zone_avg(load_listings(spark, data_dir), "postal_code")
+    return _zone_avg(load_listings(spark, data_dir, require=("postal_code",)), "postal_code")
 
 
 def count_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of listings in each FSA."""
-    df = load_listings(spark, data_dir)
+    df = load_listings(spark, data_dir, require=("fsa",))
     return df.where(F.col("fsa").isNotNull()).groupBy("fsa").agg(F.count(F.lit(1)).alias("listing_count"))
 
 
@@ -37,7 +37,7 @@ def demand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     The global rank uses ``ordered_positions`` instead of an unpartitioned window, so the
     ranking never funnels every postal code through one task.
     """
-    df = load_listings(spark, data_dir)
+    df = load_listings(spark, data_dir, require=("postal_code",))
     counts = df.where(F.col("postal_code").isNotNull()).groupBy("postal_code").agg(
         F.count(F.lit(1)).alias("listing_count")
     )
@@ -57,7 +57,7 @@ def with_zone_price(df: DataFrame, zone_avg: DataFrame) -> DataFrame:
 def price_vs_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price beside the mean price of its FSA, and the gap between them."""
     df = load_listings(spark, data_dir)
-    zone = _zone_avg(df, "fsa")
+    zone = _zone_avg(load_listings(spark, data_dir, require=("fsa",)), "fsa")
     return with_zone_price(df.select("url", "fsa", "price"), zone).select(
         "url", "fsa", "price", "zone_avg_price", (F.col("price") - F.col("zone_avg_price")).alias("price_gap")
     )
@@ -73,7 +73,7 @@ def search_with_zone_price(
 ) -> DataFrame:
     """Listings within a budget and minimum parking and bedrooms, each beside the mean price
     of its FSA computed over all listings before filtering."""
-    zone = _zone_avg(load_listings(spark, data_dir).select("fsa", "price"), "fsa")
+    zone = _zone_avg(load_listings(spark, data_dir, require=("fsa",)).select("fsa", "price"), "fsa")
     hits = search(spark, data_dir, min_price, max_price, min_parking, min_bedrooms).select(
         "url", "price", "bedrooms", "parking_spaces", "address", "fsa"
     )
@@ -117,7 +117,7 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_summary_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every FSA."""
-    df = load_listings(spark, data_dir).where(F.col("fsa").isNotNull()).select("fsa", "price", "bedrooms", "parking_spaces")
+    df = load_listings(spark, data_dir, require=("fsa",)).select("fsa", "price", "bedrooms", "parking_spaces")
     return summary_figures(df, ["fsa"])
 
 
