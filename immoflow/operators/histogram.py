@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Bandwidths beyond which the Gaussian kernel underflows to zero (exp(-745) is the
+# smallest positive double; 38.7² / 2 > 745), with a margin.
+KERNEL_REACH = 39.0
+
 HISTOGRAM_SCHEMA = T.StructType(
     [
         T.StructField("bin", T.IntegerType()),
@@ -83,14 +87,19 @@ def gaussian_density(df: DataFrame, col: str, bins: int = 30, points: int = 200)
     n, lo, hi, sd = row["n"], row["lo"], row["hi"], row["sd"]
     _, _, w = bin_layout(lo, hi, bins)
     h = sd * n ** (-1.0 / 5.0)
+    step = (hi - lo) / (points - 1)
     x = F.lit(lo) + F.col("point").cast("double") * F.lit(hi - lo) / F.lit(float(points - 1))
     inv_root_2pi = 1.0 / math.sqrt(2.0 * math.pi)
     z = (x - F.col("v")) / F.lit(h)
-    sums = (
-        vals.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "v")
-        .groupBy("point")
-        .agg(F.sum(F.exp(-(z * z) / 2) * F.lit(inv_root_2pi)).alias("s"))
-    )
+    # exp(-z²/2) is exactly 0.0 in double precision once |z| exceeds about 38.6, so a value
+    # only needs the curve points within that many bandwidths; the sums are unchanged.
+    reach = KERNEL_REACH * h
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach) - F.lit(lo)) / F.lit(step)).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach) - F.lit(lo)) / F.lit(step)).cast("int"))
+    near = vals.where(first <= last).select(F.explode(F.sequence(first, last)).alias("point"), "v")
+    sums = near.groupBy("point").agg(F.sum(F.exp(-(z * z) / 2) * F.lit(inv_root_2pi)).alias("s"))
+    spine = spark.range(points).select(F.col("id").cast("int").alias("point"))
+    sums = spine.join(sums, "point", "left").select("point", F.coalesce(F.col("s"), F.lit(0.0)).alias("s"))
     return sums.select(
         F.col("point").cast("int").alias("point"),
         (F.lit(lo) + F.col("point").cast("double") * F.lit(hi - lo) / F.lit(float(points - 1))).alias("x"),

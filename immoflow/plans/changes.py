@@ -219,7 +219,10 @@ def run_refresh(
     applied = inputs.applied_changes().checkpoint(eager=True)
     new_rows = inputs.new_rows(applied)
     full_new = inputs.new_rows(applied, only_absent=False)
-    base_id = store.max_value("history", "dw_id", 0)
+    # History rows continue the listing dimension's ids when the warehouse shares this store.
+    dim = store.current("dim_listings")
+    dim_max = dim.agg(F.max("dw_id")).first()[0] if dim is not None else None
+    base_id = max(store.max_value("history", "dw_id", 0), int(dim_max or 0))
     tables = {
         "state": store.write("state", next_state(stored, applied, new_rows), batch_id),
         "history": store.write("history", history_rows(applied, full_new, batch_ts, base_id), batch_id),
