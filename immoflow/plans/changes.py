@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immoflow.operators.joins import BROADCAST_MAX_ROWS
 from immoflow.operators.publish import VersionedStore
 from immoflow.plans import crawl
 from immoflow.plans.geocode import flatten, pending_lookups
@@ -63,8 +64,20 @@ class CrawlInputs:
         self.cards = crawl.dedupe(card_rows).checkpoint(eager=True)
         self.cards_without_url = crawl.cards_without_url(card_rows)
         self.completeness = crawl.completeness(search_rows).checkpoint(eager=True)
-        detail_rows = crawl.detail_page_rows(pages).checkpoint(eager=True)
-        latest = crawl.latest_usable_details(pages, detail_rows).checkpoint(eager=True)
+        # Only detail pages of URLs new to the crawl are parsed: the semi-join runs before
+        # the Python parser, which Catalyst cannot push a filter through.
+        # Beyond the broadcast bound every page is parsed where it lies and the narrow parsed
+        # rows are semi-joined instead, so page markup is never shuffled.
+        wanted = diff(self.cards, stored).where(F.col("action") == "new").select("url").distinct().checkpoint(eager=True)
+        detail_pages = pages.where(F.col("kind") == "detail")
+        few = wanted.count() <= BROADCAST_MAX_ROWS
+        if few:
+            detail_pages = detail_pages.join(F.broadcast(wanted), "url", "left_semi")
+        detail_rows = crawl.detail_page_rows(detail_pages)
+        if not few:
+            detail_rows = detail_rows.join(wanted, "url", "left_semi")
+        detail_rows = detail_rows.checkpoint(eager=True)
+        latest = crawl.latest_usable_details(detail_pages, detail_rows).checkpoint(eager=True)
         self.details = crawl.all_details(latest).checkpoint(eager=True)
         self.detail_rows = detail_rows
         self.geo = flatten(self.replies)
