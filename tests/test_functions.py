@@ -75,7 +75,7 @@ def test_percent_encode(spark):
     assert one(spark, percent_encode, "10 rue Émile/Nord~x*y+z") == "10%20rue%20%C3%89mile/Nord~x%2Ay%2Bz"
 
 
-def test_geodesic_matches_reference_value(spark):
+def test_geodesic_known_distance(spark):
     df = spark.createDataFrame([(45.5, -73.6, 45.5, -73.536), (45.5, -73.6, 45.5, -73.6)], "a double, b double, c double, d double")
     got = [r["d"] for r in df.select(geodesic_km("a", "b", "c", "d").alias("d")).collect()]
     assert got[0] == pytest.approx(5.002116, abs=1e-6)
