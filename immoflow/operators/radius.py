@@ -93,32 +93,39 @@ def nearest_distance(
     lat: str = "latitude",
     lon: str = "longitude",
     first_pairs: DataFrame | None = None,
+    group: str | None = None,
 ) -> DataFrame:
-    """``(key, nearest_km)``: distance from each located point to its nearest target.
+    """``(key, [group,] nearest_km)``: distance from each located point to its nearest target
+    (of each ``group`` of targets, e.g. each service type).
 
     Search rings grow fourfold from ``start_radius_km``: a point whose ring holds a target
-    has its nearest one inside that ring; only the points still unresolved go on to the
-    next ring, which is checkpointed. The last ring covers the whole ellipsoid, so every
-    point is resolved whenever a target exists. Points without targets get no row.
+    of a group has its nearest one of that group inside the ring; only points with a group
+    still unresolved go on to the next ring, and they are checkpointed. The last ring covers
+    the whole ellipsoid, so every point is resolved for every group that has a target.
+    ``first_pairs`` may carry the pairs of the first ring when they are already computed.
     """
+    gcols = [group] if group else []
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
-    tgs = targets.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).select("t_lat", "t_lon")
-    if tgs.limit(1).count() == 0:
-        return pts.select(key, F.lit(None).cast("double").alias("nearest_km")).where(F.lit(False))
+    tgs = targets.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).select(*gcols, "t_lat", "t_lon")
+    n_groups = tgs.select(*gcols).distinct().count() if gcols else min(1, tgs.limit(1).count())
+    if n_groups == 0:
+        empty = [F.lit(None).cast("string").alias(group)] if group else []
+        return pts.where(F.lit(False)).select(key, *empty, F.lit(None).cast("double").alias("nearest_km"))
     radius = float(start_radius_km)
-    found = []
+    found = None
     remaining = pts
     while True:
-        pairs = first_pairs if (first_pairs is not None and not found) else within_radius(remaining, tgs, radius, lat, lon)
-        best = pairs.groupBy(key).agg(F.min("distance_km").alias("nearest_km")).checkpoint(eager=True)
-        found.append(best)
+        pairs = first_pairs if (first_pairs is not None and found is None) else within_radius(remaining, tgs, radius, lat, lon)
+        best = pairs.groupBy(key, *gcols).agg(F.min("distance_km").alias("nearest_km"))
+        if found is not None:
+            best = best.join(found.select(key, *gcols), [key, *gcols], "left_anti")
+        best = best.checkpoint(eager=True)
+        found = best if found is None else found.unionByName(best)
         if radius >= MAX_DISTANCE_KM:
             break
-        remaining = remaining.join(best, key, "left_anti").checkpoint(eager=True)
+        done = found.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n_groups)
+        remaining = pts.join(done.select(key), key, "left_anti").checkpoint(eager=True)
         if remaining.limit(1).count() == 0:
             break
         radius = min(radius * 4.0, MAX_DISTANCE_KM)
-    out = found[0]
-    for b in found[1:]:
-        out = out.unionByName(b)
-    return out
+    return found

@@ -102,3 +102,16 @@ def test_key_violations(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), ("A",), ("a ",)], "k string")
     got = sorted((r.key_value or "", r.violation, r.rows) for r in key_violations(df, "t", "k").collect())
     assert got == [("", "null_key", 1), ("a", "duplicate_key", 2)]
+
+
+def test_nearest_distance_per_group(spark):
+    pts = [("near", 45.5, -73.6), ("far", -33.9, 151.2)]
+    tgs = [("x", 45.51, -73.61), ("x", 48.85, 2.35), ("y", 45.9, -73.9), ("y", -33.8, 151.0)]
+    p_df = spark.createDataFrame(pts, "key string, latitude double, longitude double")
+    t_df = spark.createDataFrame(tgs, "g string, t_lat double, t_lon double")
+    got = {(r.key, r.g): r.nearest_km for r in nearest_distance(p_df, t_df, "key", 5.0, group="g").collect()}
+    assert len(got) == 4
+    for k, la, lo in pts:
+        for g in ("x", "y"):
+            want = min(geodesic_km_py(la, lo, t, u) for gg, t, u in tgs if gg == g)
+            assert got[(k, g)] == pytest.approx(want, rel=1e-12)
