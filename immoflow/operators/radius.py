@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, reduced_latitude, with_geodesic_km
-from immoflow.operators.joins import broadcast_if_small, spread
+from immoflow.operators.joins import BROADCAST_MAX_ROWS, spread
 
 # Longest geodesic on the WGS-84 ellipsoid is about 20,004 km (pole to pole); any radius
 # at or above this bound covers every pair.
@@ -45,6 +45,14 @@ def _cells(lat, lon, dlat: float, dlon: float, n_lon: int):
     return cy, cx
 
 
+def measure_targets(targets: DataFrame, t_lat: str = "t_lat") -> tuple[float, int]:
+    """Largest absolute latitude and number of the located targets (one small job)."""
+    row = targets.where(F.col(t_lat).isNotNull()).agg(
+        F.max(F.abs(F.col(t_lat))).alias("m"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return (float(row["m"]) if row["m"] is not None else 0.0, int(row["n"] or 0))
+
+
 def within_radius(
     points: DataFrame,
     targets: DataFrame,
@@ -53,17 +61,22 @@ def within_radius(
     lon: str = "longitude",
     t_lat: str = "t_lat",
     t_lon: str = "t_lon",
+    target_stats: tuple[float, int] | None = None,
 ) -> DataFrame:
     """Every (point, target) pair whose geodesic distance is at most ``radius_km``.
 
     ``points`` carries ``lat``/``lon``; ``targets`` carries ``t_lat``/``t_lon`` and any other
     columns (names must not clash). Rows with a null coordinate never pair. The result has
-    all columns of both sides plus ``distance_km``.
+    all columns of both sides plus ``distance_km``. ``target_stats`` (largest absolute
+    target latitude, number of located targets) saves the job that measures them when the
+    caller already knows them.
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     tgs = targets.where(F.col(t_lat).isNotNull() & F.col(t_lon).isNotNull())
-    row = tgs.agg(F.max(F.abs(F.col(t_lat))).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or not row["n"]:
+    if target_stats is None:
+        target_stats = measure_targets(tgs, t_lat)
+    row = {"m": target_stats[0], "n": target_stats[1]}
+    if not row["n"]:
         empty_targets = [F.lit(None).cast(f.dataType).alias(f.name) for f in tgs.schema.fields]
         return pts.where(F.lit(False)).select("*", *empty_targets, F.lit(None).cast("double").alias("distance_km"))
     dlat, dlon, n_lon = grid_layout(float(radius_km), float(row["m"]))
@@ -80,7 +93,9 @@ def within_radius(
     expanded = expanded.withColumn("_tb", reduced_latitude(t_lat))
     py, px = _cells(F.col(lat), F.col(lon), dlat, dlon, n_lon)
     keyed = spread(pts).withColumn("_cy", py).withColumn("_cx", px).withColumn("_pb", reduced_latitude(lat))
-    pairs = keyed.join(broadcast_if_small(expanded), ["_cy", "_cx"]).drop("_cy", "_cx")
+    # Each target is copied to at most nine cells, so the copied side's size is known.
+    small = row["n"] * 9 <= BROADCAST_MAX_ROWS
+    pairs = keyed.join(F.broadcast(expanded) if small else expanded, ["_cy", "_cx"]).drop("_cy", "_cx")
     out = with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", beta1="_pb", beta2="_tb", max_km=float(radius_km))
     return out.drop("_pb", "_tb")
 
@@ -107,7 +122,8 @@ def nearest_distance(
     gcols = [group] if group else []
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
     tgs = targets.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).select(*gcols, "t_lat", "t_lon")
-    n_groups = tgs.select(*gcols).distinct().count() if gcols else min(1, tgs.limit(1).count())
+    stats = measure_targets(tgs)
+    n_groups = (tgs.select(*gcols).distinct().count() if gcols else 1) if stats[1] else 0
     if n_groups == 0:
         empty = [F.lit(None).cast("string").alias(group)] if group else []
         return pts.where(F.lit(False)).select(key, *empty, F.lit(None).cast("double").alias("nearest_km"))
@@ -115,7 +131,10 @@ def nearest_distance(
     found = None
     remaining = pts
     while True:
-        pairs = first_pairs if (first_pairs is not None and found is None) else within_radius(remaining, tgs, radius, lat, lon)
+        pairs = (
+            first_pairs if (first_pairs is not None and found is None)
+            else within_radius(remaining, tgs, radius, lat, lon, target_stats=stats)
+        )
         best = pairs.groupBy(key, *gcols).agg(F.min("distance_km").alias("nearest_km"))
         if found is not None:
             best = best.join(found.select(key, *gcols), [key, *gcols], "left_anti")
