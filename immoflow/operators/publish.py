@@ -59,6 +59,13 @@ class VersionedStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_partitioned(self, name: str, df: DataFrame, batch_id: str, column: str) -> str:
+        """Write one table version split into ``column=value`` folders; returns the base path."""
+        safe = "".join(ch if ch.isalnum() else "_" for ch in batch_id)
+        path = f"{self.root}/{name}/v_{safe}_{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
     def publish(self, batch_id: str, tables: dict[str, str]) -> None:
         """Append the marker that makes the written versions visible."""
         seq = len(self.markers()) + 1
@@ -71,6 +78,15 @@ class VersionedStore:
                 return m["tables"][name]
         return None
 
+    def current_paths(self, prefix: str) -> dict[str, str]:
+        """Latest published path of every table whose name starts with ``prefix``."""
+        out: dict[str, str] = {}
+        for m in self.markers():
+            for name, path in m["tables"].items():
+                if name.startswith(prefix):
+                    out[name] = path
+        return out
+
     def current(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None

@@ -98,8 +98,9 @@ def test_streams_match_batch_and_resume_without_duplicates(spark, data_root, scr
     run_page_extraction_stream(spark, folder, root, max_files_per_trigger=1)
     store = run_page_extraction_stream(spark, folder, root, max_files_per_trigger=1)  # restart: nothing new
     from immoflow.plans.crawl import cards_from_rows
+    from immoflow.streaming.pages import current_card_rows
 
-    streamed = cards_from_rows(store.current("card_rows")).toPandas()
+    streamed = cards_from_rows(current_card_rows(store)).toPandas()
     batch = crawl.cards(pages).toPandas()
     assert rows_of(streamed) == rows_of(batch)
     assert len(store.markers()) == 3
