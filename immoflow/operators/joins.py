@@ -26,7 +26,11 @@ def spread(df: DataFrame) -> DataFrame:
     For CPU-heavy per-row work (pair distances, page parsing) on an input stored in few
     files; a large input already has more partitions than cores and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -32,11 +32,17 @@ def shared_dir(spark: SparkSession) -> str:
     It is the session's checkpoint folder (``spark.checkpoint.dir``). Only when the
     session names none, as in local tests, a fresh local folder is made and set.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server manages checkpoints itself.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
