@@ -28,25 +28,32 @@ def ordered_positions(
     order_cols: list,
     group_cols: list[str] | tuple = (),
     num_partitions: int | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Adds ``_pos`` (0-based position within the group in ``order_cols``) and ``_group_rows``.
 
     ``order_cols`` may hold names or sort columns such as ``F.desc("n")``. Rows that tie on
-    every order column get consecutive positions in an unspecified order.
+    every order column get consecutive positions in an unspecified order. With
+    ``weight_col`` each row stands for that many rows (e.g. a value and its count): ``_pos``
+    is the position of its first one and ``_group_rows`` the total weight of its group.
     """
     group_cols = list(group_cols)
     shared_dir(df.sparkSession)
     keys = [F.col(g) for g in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
+    if weight_col is None:
+        # Local position: the row's index inside its (sorted) partition.
+        ranged = ranged.withColumn("_local", F.monotonically_increasing_id()).withColumn("_w", F.lit(1).cast("long"))
+    else:
+        # Local position: the weight of the rows before it inside its partition.
+        run = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+        ranged = ranged.withColumn("_w", F.col(weight_col).cast("long")).withColumn(
+            "_local", F.sum("_w").over(run) - F.col("_w")
+        )
+    ranged = ranged.checkpoint(eager=True)
     stats = ranged.groupBy("_pid", *group_cols).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_local").alias("_first"), F.sum("_w").alias("_n")
     )
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
@@ -61,21 +68,35 @@ def ordered_positions(
     cond = F.col("_pid") == F.col("_opid")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
-    joined = ranged.join(offsets, cond, "inner").select(
+    return ranged.join(offsets, cond, "inner").select(
         *df.columns,
-        (F.col("_off") + F.col("_mid") - F.col("_first")).alias("_pos"),
+        (F.col("_off") + F.col("_local") - F.col("_first")).alias("_pos"),
         "_group_rows",
     )
-    return joined
 
 
 def exact_median(df: DataFrame, value_col: str, group_cols: list[str] | tuple = ()) -> DataFrame:
     """Exact median of the non-null values per group: the middle value, or the mean of the
-    two middle values for an even count. Groups without a non-null value give no row."""
+    two middle values for an even count. Groups without a non-null value give no row.
+
+    Values are first reduced to (value, count) per group with map-side aggregation, so a
+    group where one value repeats a third of all rows shuffles and sorts one row for it;
+    the distinct values are then positioned by weight without gathering a group in a task.
+    """
     group_cols = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    pos = ordered_positions(vals, [value_col], group_cols)
-    lo = F.floor((F.col("_group_rows") - 1) / 2)
-    hi = F.floor(F.col("_group_rows") / 2)
-    mid = pos.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return mid.groupBy(*group_cols).agg(F.avg(value_col).alias("median"))
+    counted = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias("_count"))
+    )
+    pos = ordered_positions(counted, [value_col], group_cols, weight_col="_count")
+    k1 = F.floor((F.col("_group_rows") - 1) / 2)
+    k2 = F.floor(F.col("_group_rows") / 2)
+
+    def covers(k):
+        return (F.col("_pos") <= k) & (k < F.col("_pos") + F.col("_count"))
+
+    mid = pos.where(covers(k1) | covers(k2))
+    return mid.groupBy(*group_cols).agg(
+        ((F.max(F.when(covers(k1), F.col(value_col))) + F.max(F.when(covers(k2), F.col(value_col)))) / 2).alias("median")
+    )
