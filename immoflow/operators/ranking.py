@@ -11,7 +11,7 @@ the shared folder so both uses see the same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immoflow.session import shared_dir

@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from immoflow.functions.geo import geodesic_km_py
 from immoflow.operators.histogram import equal_width_histogram, gaussian_density
