@@ -73,3 +73,16 @@ def test_rejects_and_usable_pages_partition_detail_rows(spark, odd):
         (F.col("http_status") == 200) & F.col("has_html") & F.col("has_container") & F.col("complete")
     ).count()
     assert rejects + usable == pages.where(F.col("kind") == "detail").count()
+
+
+@pytest.mark.parametrize("job", [market.market_summary_by_fsa, amenities.zone_profile, market.demand_ranking,
+                                 crawl.dedupe_cards], ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    results = []
+    for n in ("3", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(rows_of(job(spark, odd).toPandas()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
