@@ -33,6 +33,8 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Markers read once per store object; this object's own publications update it.
+        self._markers: list[dict] | None = None
 
     @property
     def marker_path(self) -> str:
@@ -40,6 +42,15 @@ class VersionedStore:
 
     def markers(self) -> list[dict]:
         """Published batches in publication order (small: one row per batch)."""
+        if self._markers is None:
+            self._markers = self._read_markers()
+        return list(self._markers)
+
+    def refresh_markers(self) -> None:
+        """Forget the cached markers, e.g. after another process may have published."""
+        self._markers = None
+
+    def _read_markers(self) -> list[dict]:
         try:
             df = self.spark.read.schema(MARKER_SCHEMA).json(self.marker_path)
             rows = df.orderBy("seq").collect()
@@ -68,9 +79,11 @@ class VersionedStore:
 
     def publish(self, batch_id: str, tables: dict[str, str]) -> None:
         """Append the marker that makes the written versions visible."""
+        self.refresh_markers()
         seq = len(self.markers()) + 1
         row = (batch_id, seq, json.dumps(tables, sort_keys=True), dt.datetime.now(dt.timezone.utc).isoformat())
         self.spark.createDataFrame([row], MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.marker_path)
+        self._markers = self._markers + [{"batch_id": batch_id, "seq": seq, "tables": dict(tables)}]
 
     def current_path(self, name: str) -> str | None:
         for m in reversed(self.markers()):
