@@ -117,3 +117,23 @@ def test_markers_are_append_only(spark, scratch):
     assert store.current("t").count() == 3  # not visible before its marker
     store.publish("b2", {"t": p2})
     assert store.current("t").count() == 5 and store.all_versions("t").count() == 8
+
+
+def test_refresh_stream_resumes_without_repeating_history(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    folder = os.path.join(scratch, "tables")
+    for name in ("listings", "geocode_replies"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(os.path.join(folder, f"{name}.parquet"))
+    spark.read.parquet(f"{odd}/web_pages.parquet").repartition(3, "url").write.parquet(
+        os.path.join(folder, "web_pages.parquet")
+    )
+    from immoflow.streaming.refresh import archive_streams, run_refresh_stream
+
+    root = os.path.join(scratch, "stream")
+    archive_streams(spark, folder, root, max_files_per_trigger=1)  # stopped after archiving
+    store = run_refresh_stream(spark, folder, root)
+    history = store.all_versions("history").count()
+    store = run_refresh_stream(spark, folder, root)  # restarted after publishing
+    assert len(store.markers()) == 1 and store.all_versions("history").count() == history
+    final = store.current("state").select(*changes.LISTING_NAMES)
+    assert rows_of(final.toPandas()) == rows_of(changes.refresh(spark, odd).toPandas())
