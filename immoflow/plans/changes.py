@@ -68,7 +68,8 @@ class CrawlInputs:
         # the Python parser, which Catalyst cannot push a filter through.
         # Beyond the broadcast bound every page is parsed where it lies and the narrow parsed
         # rows are semi-joined instead, so page markup is never shuffled.
-        wanted = diff(self.cards, stored).where(F.col("action") == "new").select("url").distinct().checkpoint(eager=True)
+        self.diff = diff(self.cards, stored).checkpoint(eager=True)
+        wanted = self.diff.where(F.col("action") == "new").select("url").distinct()
         detail_pages = pages.where(F.col("kind") == "detail")
         few = wanted.count() <= BROADCAST_MAX_ROWS
         if few:
@@ -83,7 +84,7 @@ class CrawlInputs:
         self.geo = flatten(self.replies)
 
     def changes(self) -> DataFrame:
-        return diff(self.cards, self.stored)
+        return self.diff
 
     def incomplete_sources(self) -> DataFrame:
         return self.completeness.where(~F.col("complete")).select("source").distinct()
@@ -228,7 +229,7 @@ def run_refresh(
     current = store.current("state")
     stored = normalize(current if current is not None else listings)
     inputs = CrawlInputs(pages, replies, stored)
-    changes = inputs.changes().checkpoint(eager=True)
+    changes = inputs.changes()
     applied = inputs.applied_changes().checkpoint(eager=True)
     new_rows = inputs.new_rows(applied)
     full_new = inputs.new_rows(applied, only_absent=False)
