@@ -34,22 +34,34 @@ def source_of(url_col) -> F.Column:
     return F.when(F.col(url_col).contains("duproprio"), F.lit("A")).otherwise(F.lit("B"))
 
 
-def diff(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
+def diff(snapshot: DataFrame, stored: DataFrame, by_presence: bool = False) -> DataFrame:
     """Changed URLs between the snapshot and the stored listings.
 
     A full outer join on URL; a URL is dropped only when both prices are known and equal
     (two nulls count as different). ``sold`` when the snapshot price is null, else ``new``
-    when the stored price is null, else ``price_change``.
+    when the stored price is null, else ``price_change``. So a listing whose card price
+    does not parse counts as sold, and a stored listing without a price as new.
+
+    With ``by_presence`` the action follows presence instead: ``sold`` only when the URL
+    is missing from the snapshot, ``new`` only when it is not stored, ``price_change``
+    otherwise (an unparsed price then never removes a listing).
     """
-    snap = snapshot.select("url", F.col("price").alias("price"))
-    old = stored.select("url", F.col("price").alias("old_price"))
+    snap = snapshot.select("url", F.col("price").alias("price"), F.lit(True).alias("_in_snap"))
+    old = stored.select("url", F.col("price").alias("old_price"), F.lit(True).alias("_stored"))
     j = snap.join(old, "url", "full_outer")
     same = F.col("price").isNotNull() & F.col("old_price").isNotNull() & (F.col("price").cast("double") == F.col("old_price"))
-    action = (
-        F.when(F.col("price").isNull(), F.lit("sold"))
-        .when(F.col("old_price").isNull(), F.lit("new"))
-        .otherwise(F.lit("price_change"))
-    )
+    if by_presence:
+        action = (
+            F.when(F.col("_in_snap").isNull(), F.lit("sold"))
+            .when(F.col("_stored").isNull(), F.lit("new"))
+            .otherwise(F.lit("price_change"))
+        )
+    else:
+        action = (
+            F.when(F.col("price").isNull(), F.lit("sold"))
+            .when(F.col("old_price").isNull(), F.lit("new"))
+            .otherwise(F.lit("price_change"))
+        )
     return j.where(~same).select("url", source_of("url").alias("source"), "price", "old_price", action.alias("action"))
 
 
@@ -177,7 +189,8 @@ def next_state(stored: DataFrame, applied: DataFrame, new_rows: DataFrame) -> Da
     kept = stored.join(acts, "url", "left").where(F.coalesce(F.col("action"), F.lit("")) != "sold")
     updated = kept.select(
         *[
-            (F.when(F.col("action") == "price_change", F.col("_new_price")).otherwise(F.col("price")).alias("price"))
+            (F.when((F.col("action") == "price_change") & F.col("_new_price").isNotNull(), F.col("_new_price"))
+             .otherwise(F.col("price")).alias("price"))
             if c == "price" else F.col(c)
             for c in LISTING_NAMES
         ]

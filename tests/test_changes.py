@@ -68,3 +68,13 @@ def test_next_state_and_history(spark):
     assert by[(A.format(9), "new")].address == f"{A.format(9)} address"
     ids = [r.dw_id for r in hist]
     assert len(set(ids)) == len(ids) and min(ids) > 41
+
+
+def test_diff_by_presence(spark):
+    stored = normalize(stored_frame(spark, [(A.format("priced"), 500000.0), (A.format("unpriced"), None),
+                                            (A.format("gone"), 1.0)]))
+    snap = spark.createDataFrame([(A.format("priced"), None), (A.format("unpriced"), 300000), (A.format("fresh"), None)],
+                                 "url string, price bigint")
+    got = {r.url: r.action for r in diff(snap, stored, by_presence=True).collect()}
+    assert got == {A.format("priced"): "price_change", A.format("unpriced"): "price_change",
+                   A.format("gone"): "sold", A.format("fresh"): "new"}
