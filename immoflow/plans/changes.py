@@ -68,7 +68,7 @@ def diff(snapshot: DataFrame, stored: DataFrame, by_presence: bool = False) -> D
 class CrawlInputs:
     """The parsed crawl of one archive, computed once and shared by every output."""
 
-    def __init__(self, pages: DataFrame, replies: DataFrame, stored: DataFrame):
+    def __init__(self, pages: DataFrame, replies: DataFrame, stored: DataFrame, by_presence: bool = False):
         self.replies = replies
         self.stored = stored
         search_rows = crawl.latest_search_rows(pages)
@@ -80,7 +80,7 @@ class CrawlInputs:
         # the Python parser, which Catalyst cannot push a filter through.
         # Beyond the broadcast bound every page is parsed where it lies and the narrow parsed
         # rows are semi-joined instead, so page markup is never shuffled.
-        self.diff = diff(self.cards, stored).checkpoint(eager=True)
+        self.diff = diff(self.cards, stored, by_presence).checkpoint(eager=True)
         wanted = self.diff.where(F.col("action") == "new").select("url").distinct()
         detail_pages = pages.where(F.col("kind") == "detail")
         few = wanted.count() <= BROADCAST_MAX_ROWS
@@ -227,13 +227,14 @@ def run_refresh(
     listings: DataFrame,
     batch_ts: dt.datetime = DEFAULT_BATCH_TS,
     batch_id: str | None = None,
+    by_presence: bool = False,
 ) -> VersionedStore:
     """Apply one archived crawl (``pages`` and ``replies``) to the current state in
     ``store_root`` and publish the result.
 
     The starting state is the latest published ``state`` of the store, or ``listings`` for
     a new store. A batch already published is skipped, so a restart never appends history
-    twice.
+    twice. ``by_presence`` classifies changes by presence (see ``diff``).
     """
     store = VersionedStore(spark, store_root)
     batch_id = batch_id or batch_ts.isoformat()
@@ -241,7 +242,7 @@ def run_refresh(
         return store
     current = store.current("state")
     stored = normalize(current if current is not None else listings)
-    inputs = CrawlInputs(pages, replies, stored)
+    inputs = CrawlInputs(pages, replies, stored, by_presence)
     changes = inputs.changes()
     applied = inputs.applied_changes().checkpoint(eager=True)
     new_rows = inputs.new_rows(applied)
