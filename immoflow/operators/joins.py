@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows. Amenity tables and
-# per-zone aggregates stay far below it; anything that grows with the listings does not.
+# A side is broadcast only when it has at most this many rows and about this many bytes
+# (measured as JSON text). Amenity tables and per-zone aggregates stay far below both;
+# anything that grows with the listings does not.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
 
-    The count is one cheap job over a small table. Beyond the bound the plan falls back
+    One job measures rows and bytes over at most ``max_rows + 1`` rows, so the check
+    stays cheap even when the side turns out large. Beyond the bounds the plan falls back
     to a shuffle join, where adaptive execution splits skewed partitions.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
+    ).first()
+    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

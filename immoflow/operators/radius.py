@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, reduced_latitude, with_geodesic_km
-from immoflow.operators.joins import BROADCAST_MAX_ROWS, spread
+from immoflow.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, spread
 
 # Longest geodesic on the WGS-84 ellipsoid is about 20,004 km (pole to pole); any radius
 # at or above this bound covers every pair.
@@ -45,12 +45,15 @@ def _cells(lat, lon, dlat: float, dlon: float, n_lon: int):
     return cy, cx
 
 
-def measure_targets(targets: DataFrame, t_lat: str = "t_lat") -> tuple[float, int]:
-    """Largest absolute latitude and number of the located targets (one small job)."""
+def measure_targets(targets: DataFrame, t_lat: str = "t_lat") -> tuple[float, int, int]:
+    """Largest absolute latitude, number and size in bytes (as JSON text) of the located
+    targets, in one job."""
     row = targets.where(F.col(t_lat).isNotNull()).agg(
-        F.max(F.abs(F.col(t_lat))).alias("m"), F.count(F.lit(1)).alias("n")
+        F.max(F.abs(F.col(t_lat))).alias("m"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in targets.columns])))).alias("b"),
     ).first()
-    return (float(row["m"]) if row["m"] is not None else 0.0, int(row["n"] or 0))
+    return (float(row["m"]) if row["m"] is not None else 0.0, int(row["n"] or 0), int(row["b"] or 0))
 
 
 def within_radius(
@@ -61,21 +64,21 @@ def within_radius(
     lon: str = "longitude",
     t_lat: str = "t_lat",
     t_lon: str = "t_lon",
-    target_stats: tuple[float, int] | None = None,
+    target_stats: tuple[float, int, int] | None = None,
 ) -> DataFrame:
     """Every (point, target) pair whose geodesic distance is at most ``radius_km``.
 
     ``points`` carries ``lat``/``lon``; ``targets`` carries ``t_lat``/``t_lon`` and any other
     columns (names must not clash). Rows with a null coordinate never pair. The result has
-    all columns of both sides plus ``distance_km``. ``target_stats`` (largest absolute
-    target latitude, number of located targets) saves the job that measures them when the
-    caller already knows them.
+    all columns of both sides plus ``distance_km``. ``target_stats`` (see
+    ``measure_targets``) saves the job that measures the targets when the caller already
+    knows them.
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     tgs = targets.where(F.col(t_lat).isNotNull() & F.col(t_lon).isNotNull())
     if target_stats is None:
         target_stats = measure_targets(tgs, t_lat)
-    row = {"m": target_stats[0], "n": target_stats[1]}
+    row = {"m": target_stats[0], "n": target_stats[1], "b": target_stats[2]}
     if not row["n"]:
         empty_targets = [F.lit(None).cast(f.dataType).alias(f.name) for f in tgs.schema.fields]
         return pts.where(F.lit(False)).select("*", *empty_targets, F.lit(None).cast("double").alias("distance_km"))
@@ -94,7 +97,7 @@ def within_radius(
     py, px = _cells(F.col(lat), F.col(lon), dlat, dlon, n_lon)
     keyed = spread(pts).withColumn("_cy", py).withColumn("_cx", px).withColumn("_pb", reduced_latitude(lat))
     # Each target is copied to at most nine cells, so the copied side's size is known.
-    small = row["n"] * 9 <= BROADCAST_MAX_ROWS
+    small = row["n"] * 9 <= BROADCAST_MAX_ROWS and row["b"] * 9 <= BROADCAST_MAX_BYTES
     pairs = keyed.join(F.broadcast(expanded) if small else expanded, ["_cy", "_cx"]).drop("_cy", "_cx")
     out = with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", beta1="_pb", beta2="_tb", max_km=float(radius_km))
     return out.drop("_pb", "_tb")
