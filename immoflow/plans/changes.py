@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immoflow.operators.joins import BROADCAST_MAX_ROWS
+from immoflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from immoflow.operators.publish import VersionedStore
 from immoflow.plans import crawl
 from immoflow.plans.geocode import flatten, pending_lookups
@@ -106,7 +106,7 @@ class CrawlInputs:
         ch = self.changes()
         blocked = self.incomplete_sources().withColumn("_blocked", F.lit(True))
         return (
-            ch.join(F.broadcast(blocked), "source", "left")
+            ch.join(broadcast_if_small(blocked), "source", "left")
             .where(~((F.col("action") == "sold") & F.coalesce(F.col("_blocked"), F.lit(False))))
             .drop("_blocked")
         )

@@ -37,6 +37,7 @@ def route(files: DataFrame) -> DataFrame:
     stem = F.regexp_replace(F.col("file_name"), r"\.[^.]*$", "")
     tagged = files.withColumn("ext", ext).withColumn("stem", stem)
     routable = F.col("ext").isin(*ROUTABLE_EXTENSIONS)
+    # The routing table is the fixed list of five source stems.
     joined = tagged.join(F.broadcast(stems), "stem", "left")
     status = (
         F.when(~routable, F.lit("skipped"))
