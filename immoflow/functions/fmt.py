@@ -28,3 +28,8 @@ def format_grouped_2(c, suffix: str = "") -> Column:
 def format_plain_2(c) -> Column:
     """Two decimals, no grouping, rounded half to even."""
     return F.call_function("format_number", _c(c), F.lit("0.00"))
+
+
+def ntz_literal(ts) -> Column:
+    """A wall-clock timestamp literal without time zone, independent of the session's zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immoflow.functions.fmt import ntz_literal
 from immoflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from immoflow.operators.publish import VersionedStore
 from immoflow.plans import crawl
@@ -214,7 +215,7 @@ def history_rows(applied: DataFrame, full_new_rows: DataFrame, batch_ts: dt.date
     return rows.select(
         *[F.col(c).cast(MONEY).alias(c) if c in ("price", "municipal_valuation") else F.col(c) for c in LISTING_NAMES],
         "state",
-        F.lit(batch_ts).cast("timestamp_ntz").alias("update_date"),
+        ntz_literal(batch_ts).alias("update_date"),
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("dw_id"),
     )
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immoflow.functions.fmt import ntz_literal
 from immoflow.operators.joins import broadcast_if_small
 from immoflow.operators.keys import key_violations, surrogate_ids
 from immoflow.operators.publish import VersionedStore
@@ -30,13 +31,13 @@ def listing_dimension(listings: DataFrame, batch_ts: dt.datetime, after_id: int)
     return listings.select(
         surrogate_ids(after_id).alias("dw_id"),
         *[F.col(c).cast(MONEY).alias(c) if c in ("price", "municipal_valuation") else F.col(c) for c in LISTING_NAMES],
-        F.lit(batch_ts).cast("timestamp_ntz").alias("update_date"),
+        ntz_literal(batch_ts).alias("update_date"),
         F.lit("new").alias("state"),
     )
 
 
 def amenity_dimensions(spark: SparkSession, data_dir: str, batch_ts: dt.datetime, after: dict[str, int]) -> dict[str, DataFrame]:
-    ts = F.lit(batch_ts).cast("timestamp_ntz").alias("update_date")
+    ts = ntz_literal(batch_ts).alias("update_date")
     lines = read_table(spark, data_dir, "metro_lines")
     stops = read_table(spark, data_dir, "metro_stops")
     chargers = read_table(spark, data_dir, "ev_chargers")
@@ -106,7 +107,7 @@ def fact_table(dims: dict[str, DataFrame], batch_ts: dt.datetime) -> DataFrame:
         "metro_arret_id",
         "borne_id",
         "stationnement_id",
-        F.lit(batch_ts).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(batch_ts).alias("created_at"),
     )
 
 
