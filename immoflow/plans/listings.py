@@ -208,3 +208,9 @@ SELECT address, arg_min(latitude, url) AS latitude, arg_min(longitude, url) AS l
   count(*) AS listing_count
 FROM m GROUP BY address
 """
+
+LISTING_DISPLAY_SQL = f"""WITH nl AS ({NORMALIZED_LISTINGS_SQL})
+SELECT url,
+  replace(format('{{:,.0f}}', price), ',', chr(160)) || chr(160) || '$' AS price_text,
+  replace(format('{{:,.0f}}', municipal_valuation), ',', chr(160)) || chr(160) || '$' AS valuation_text
+FROM nl"""

@@ -272,3 +272,28 @@ FROM g, w"""
 
 PRICE_PER_AREA_HISTOGRAM_SQL = _histogram_sql(PRICE_PER_AREA_SQL, "price_per_area")
 NATURE_INDEX_HISTOGRAM_SQL = _histogram_sql(NATURE_INDEX_SQL, "nature_index")
+
+MARKET_SUMMARY_DISPLAY_SQL = f"""WITH s AS ({MARKET_SUMMARY_SQL})
+SELECT format('{{:,.2f}}', mean_price) || ' CAD' AS mean_price_text,
+  format('{{:,.2f}}', median_price) || ' CAD' AS median_price_text,
+  format('{{:,.2f}}', min_price) || ' CAD' AS min_price_text,
+  format('{{:,.2f}}', max_price) || ' CAD' AS max_price_text,
+  CAST(listing_count AS VARCHAR) AS listing_count_text,
+  format('{{:.2f}}', mean_bedrooms) AS bedrooms_text,
+  format('{{:.2f}}', mean_parking) AS parking_text
+FROM s"""
+
+
+def _density_sql(values_sql: str, col: str) -> str:
+    return f"""WITH v AS (SELECT {col} AS x FROM ({values_sql}) t WHERE {col} IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, stddev_samp(x) AS sd FROM v),
+k AS (SELECT lo, hi, (CASE WHEN lo = hi THEN 1.0 ELSE hi - lo END) / 30 AS w, sd * pow(n, -0.2) AS h
+      FROM s WHERE n >= 2 AND sd > 0),
+p AS (SELECT CAST(i AS INTEGER) AS point FROM range(200) r(i))
+SELECT p.point, k.lo + p.point * (k.hi - k.lo) / 199 AS x,
+  k.w / k.h * sum(exp(-0.5 * pow((k.lo + p.point * (k.hi - k.lo) / 199 - v.x) / k.h, 2)) / sqrt(2 * pi())) AS density
+FROM p, k, v GROUP BY p.point, k.lo, k.hi, k.w, k.h"""
+
+
+PRICE_PER_AREA_DENSITY_SQL = _density_sql(PRICE_PER_AREA_SQL, "price_per_area")
+NATURE_INDEX_DENSITY_SQL = _density_sql(NATURE_INDEX_SQL, "nature_index")
