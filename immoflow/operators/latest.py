@@ -30,13 +30,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def latest_copies(candidates: DataFrame, raw: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys..., fetched_at, _h)`` of the winning copy for every key of ``candidates``.
+    """``(keys..., fetched_at, _h, _copy)`` of the winning copy for every key of ``candidates``.
 
-    ``candidates`` holds narrow rows with ``keys``, ``fetched_at`` and ``_h`` (one or more
-    rows per copy). ``raw`` is the archive with ``keys``, ``fetched_at``, ``html`` and the
-    same ``_h``; it is only read for keys whose latest copies differ.
+    ``candidates`` holds narrow rows with ``keys``, ``fetched_at``, ``_h`` (markup hash) and
+    ``_copy`` (copy id), one or more rows per copy. Identical copies are told apart by
+    ``_copy`` and the smallest one wins. ``raw`` is the archive with the same columns plus
+    ``html``; it is only read for keys whose latest copies differ in markup.
     """
-    copies = candidates.select(*keys, "fetched_at", "_h").distinct()
+    copies = candidates.groupBy(*keys, "fetched_at", "_h").agg(F.min("_copy").alias("_copy"))
     top = copies.groupBy(*keys).agg(F.max("fetched_at").alias("_top"))
     at_top = join_null_safe(copies, top, keys).where(F.col("fetched_at") == F.col("_top")).drop("_top")
     spread = at_top.groupBy(*keys).agg(F.count_distinct("_h").alias("_k"))
@@ -46,7 +47,7 @@ def latest_copies(candidates: DataFrame, raw: DataFrame, keys: list[str]) -> Dat
     if tied.limit(1).count() == 0:
         return single
     tied_raw = join_null_safe(
-        raw.select(*keys, "fetched_at", "_h", "html"), broadcast_if_small(tied), keys + ["fetched_at", "_h"]
+        raw.select(*keys, "fetched_at", "_h", "_copy", "html"), broadcast_if_small(tied), keys + ["fetched_at", "_h", "_copy"]
     )
-    best = tied_raw.groupBy(*keys, "fetched_at").agg(F.max_by("_h", "html").alias("_h"))
-    return single.unionByName(best)
+    best = tied_raw.groupBy(*keys, "fetched_at").agg(F.max_by(F.struct("_h", "_copy"), "html").alias("_w"))
+    return single.unionByName(best.select(*keys, "fetched_at", "_w._h", "_w._copy"))

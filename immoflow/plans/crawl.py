@@ -75,12 +75,12 @@ B_SCHOOL_TAX = "Taxe scolaire"
 PAGE_KEY = ["source", "search_key", "page_no"]
 
 SEARCH_ROWS_SCHEMA = (
-    "source string, search_key string, page_no int, fetched_at timestamp_ntz, _h bigint, "
+    "source string, search_key string, page_no int, fetched_at timestamp_ntz, _h bigint, _copy bigint, "
     "advertised_text string, position int, url string, price_text string, address_text string"
 )
 
 DETAIL_ROWS_SCHEMA = (
-    "url string, source string, fetched_at timestamp_ntz, http_status int, _h bigint, has_html boolean, "
+    "url string, source string, fetched_at timestamp_ntz, http_status int, _h bigint, _copy bigint, has_html boolean, "
     "has_container boolean, complete boolean, main_labels array<string>, dotted array<string>, "
     "living_text string, lot_text string, items array<string>"
 )
@@ -93,12 +93,13 @@ def _text_of(el):
 def _search_page_rows(batches):
     """Parse result pages: one row per card (``position`` from 1), or one row with a null
     position for a page without cards, always with the advertised-total text."""
-    cols = ["source", "search_key", "page_no", "fetched_at", "_h", "advertised_text", "position", "url", "price_text", "address_text"]
+    cols = ["source", "search_key", "page_no", "fetched_at", "_h", "_copy", "advertised_text", "position", "url",
+            "price_text", "address_text"]
     for pdf in batches:
         out = {c: [] for c in cols}
 
         def emit(row, adv, pos, url, price, addr):
-            for c in ("source", "search_key", "page_no", "fetched_at", "_h"):
+            for c in ("source", "search_key", "page_no", "fetched_at", "_h", "_copy"):
                 out[c].append(row[c])
             out["advertised_text"].append(adv)
             out["position"].append(pos)
@@ -140,12 +141,13 @@ def _search_page_rows(batches):
         frame["page_no"] = frame["page_no"].astype("Int32")
         frame["position"] = frame["position"].astype("Int32")
         frame["_h"] = frame["_h"].astype("Int64")
+        frame["_copy"] = frame["_copy"].astype("Int64")
         yield frame
 
 
 def _detail_page_rows(batches):
     """Parse detail pages: container presence, completeness and the raw spec texts."""
-    cols = ["url", "source", "fetched_at", "http_status", "_h", "has_html", "has_container", "complete",
+    cols = ["url", "source", "fetched_at", "http_status", "_h", "_copy", "has_html", "has_container", "complete",
             "main_labels", "dotted", "living_text", "lot_text", "items"]
     for pdf in batches:
         out = {c: [] for c in cols}
@@ -176,6 +178,7 @@ def _detail_page_rows(batches):
             out["fetched_at"].append(row["fetched_at"])
             out["http_status"].append(row["http_status"])
             out["_h"].append(row["_h"])
+            out["_copy"].append(row["_copy"])
             out["has_html"].append(has_html)
             out["has_container"].append(container is not None)
             out["complete"].append(has_html and html.rstrip().endswith("</html>"))
@@ -195,15 +198,19 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_page_copies(pages: DataFrame) -> DataFrame:
-    """Status-200 result page copies as ``(source, search_key, page_no, fetched_at, _h, html)``."""
+    """Status-200 result page copies as ``(source, search_key, page_no, fetched_at, _h, _copy, html)``.
+
+    ``_h`` is a hash of the markup and ``_copy`` tells apart archived copies that are the
+    very same row; both are fixed by the scan, so a recomputed task gives the same values.
+    """
     return pages.where((F.col("kind") == "search") & (F.col("http_status") == 200)).select(
-        *PAGE_KEY, "fetched_at", markup_hash().alias("_h"), "html"
+        *PAGE_KEY, "fetched_at", markup_hash().alias("_h"), F.monotonically_increasing_id().alias("_copy"), "html"
     )
 
 
 def parse_search_copies(copies: DataFrame) -> DataFrame:
     """Parsed rows (cards plus the advertised text) of result page copies."""
-    src = spread(copies.select(*PAGE_KEY, "fetched_at", "_h", "html"))
+    src = spread(copies.select(*PAGE_KEY, "fetched_at", "_h", "_copy", "html"))
     return src.mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
 
 
@@ -216,9 +223,8 @@ def latest_search_rows(pages: DataFrame) -> DataFrame:
     """Parsed rows of the latest copy of each result page (ties: greatest markup)."""
     rows = search_page_rows(pages).checkpoint(eager=True)
     winners = latest_copies(rows, search_page_copies(pages), PAGE_KEY)
-    chosen = join_null_safe(rows, winners, PAGE_KEY + ["fetched_at", "_h"], "left_semi")
-    # A copy archived twice as the very same row parses to the same rows: keep one.
-    return chosen.dropDuplicates(PAGE_KEY + ["fetched_at", "_h", "position"])
+    # The winner names one copy, so a page archived twice as the very same row counts once.
+    return join_null_safe(rows, winners, PAGE_KEY + ["fetched_at", "_h", "_copy"], "left_semi")
 
 
 def cards_from_rows(rows: DataFrame) -> DataFrame:
@@ -296,7 +302,8 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_page_rows(pages: DataFrame) -> DataFrame:
     src = pages.where(F.col("kind") == "detail").select(
-        "url", "source", "fetched_at", "http_status", markup_hash().alias("_h"), "html"
+        "url", "source", "fetched_at", "http_status", markup_hash().alias("_h"),
+        F.monotonically_increasing_id().alias("_copy"), "html",
     )
     return spread(src).mapInPandas(_detail_page_rows, DETAIL_ROWS_SCHEMA)
 
@@ -312,11 +319,11 @@ def latest_usable_details(pages: DataFrame, rows: DataFrame | None = None) -> Da
     """Parsed rows of the latest usable detail page per URL and source (ties: greatest markup)."""
     rows = rows if rows is not None else detail_page_rows(pages).checkpoint(eager=True)
     usable = rows.where(_usable() & F.col("source").isin(SOURCE_A, SOURCE_B))
-    raw = pages.where(F.col("kind") == "detail").select("url", "source", "fetched_at", markup_hash().alias("_h"), "html")
-    winners = latest_copies(usable, raw, ["url", "source"])
-    return join_null_safe(usable, winners, ["url", "source", "fetched_at", "_h"], "left_semi").dropDuplicates(
-        ["url", "source"]
+    raw = pages.where(F.col("kind") == "detail").select(
+        "url", "source", "fetched_at", markup_hash().alias("_h"), F.monotonically_increasing_id().alias("_copy"), "html"
     )
+    winners = latest_copies(usable, raw, ["url", "source"])
+    return join_null_safe(usable, winners, ["url", "source", "fetched_at", "_h", "_copy"], "left_semi")
 
 
 def _last_wins_map(entries: Column) -> Column:

@@ -54,8 +54,8 @@ def apply_page_batch(store: VersionedStore, batch: DataFrame, epoch_id: int, buc
         keys = new.select(*PAGE_KEY).distinct()
         cand = join_null_safe(prev_pages, keys, PAGE_KEY, "left_semi").select(*new.columns).unionByName(new)
     winners = cand.groupBy(*PAGE_KEY).agg(
-        F.max(F.struct("fetched_at", "html", "_h", "_b")).alias("w")
-    ).select(*PAGE_KEY, "w.fetched_at", "w._h", "w.html", "w._b")
+        F.max(F.struct("fetched_at", "html", "_h", "_copy", "_b")).alias("w")
+    ).select(*PAGE_KEY, "w.fetched_at", "w._h", "w._copy", "w.html", "w._b")
     if prev_pages is not None:
         old = prev_pages.select(*PAGE_KEY, F.col("fetched_at").alias("_pf"), F.col("_h").alias("_ph"))
         winners = join_null_safe(winners, old, PAGE_KEY, "left").where(
