@@ -81,16 +81,26 @@ def current_card_rows(store: VersionedStore) -> DataFrame | None:
     return store.spark.read.parquet(*paths) if paths else None
 
 
-def run_page_extraction_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> VersionedStore:
-    """Process every page appended so far (``availableNow``) and stop; call again to resume."""
+def start_page_extraction_stream(spark: SparkSession, data_dir: str, root: str, every: str | None = None,
+                                 max_files_per_trigger: int | None = None):
+    """Start the extraction stream and return ``(store, query)``.
+
+    With ``every`` (e.g. ``"5 minutes"``) the query keeps running and picks up new page
+    files at that interval; without it, it processes what has landed (``availableNow``)
+    and stops. Progress lives under ``root/checkpoints``, the state under ``root/state``.
+    """
     store = VersionedStore(spark, f"{root}/state")
     stream = read_table_stream(spark, data_dir, "web_pages", max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_page_batch(store, df, epoch))
-        .option("checkpointLocation", f"{root}/checkpoints/web_pages")
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: apply_page_batch(store, df, epoch)).option(
+        "checkpointLocation", f"{root}/checkpoints/web_pages"
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return store, writer.start()
+
+
+def run_page_extraction_stream(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> VersionedStore:
+    """Process every page appended so far (``availableNow``) and stop; call again to resume."""
+    store, query = start_page_extraction_stream(spark, data_dir, root, None, max_files_per_trigger)
     query.awaitTermination()
     return store
 
