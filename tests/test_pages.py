@@ -104,3 +104,32 @@ def test_detail_attributes(spark):
         (URL_B.format(8), "http_status"),
         (URL_B.format(9), "no_container"),
     ])
+
+
+def test_cards_with_missing_parts(spark):
+    # Made-up result pages: a card without link, one without price element, a page without cards.
+    broken_a = search_page_a([{"url": URL_A.format(5), "price": "100 000 $", "address": "5 rue Cinq"}], 2).replace(
+        'class="search-results-listings-list__item-bottom-container" href="' + URL_A.format(5) + '"',
+        'class="other"',
+    )
+    b_no_price = search_page_b([{"url": URL_B.format(8), "price": "x", "address": "8 av. Huit"}], "1").replace(
+        '<span class="title--h3 price"><span>x</span></span>', ""
+    )
+    empty_b = search_page_b([], "0")
+    rows = [
+        page_row("s1", "A", "search", broken_a, "k", 1),
+        page_row("s2", "B", "search", b_no_price, "q", 1),
+        page_row("s3", "B", "search", empty_b, "q", 2),
+        page_row("s4", "B", "search", None, "q", 3),
+    ]
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    cards = crawl.cards(pages).collect()
+    by_source = {r.source: r for r in cards}
+    assert len(cards) == 2
+    assert by_source["A"].url is None and by_source["A"].price == 100000 and by_source["A"].address == "5 rue Cinq"
+    assert by_source["B"].price is None and by_source["B"].url == URL_B.format(8)
+    assert [r.position for r in crawl.cards_without_url(crawl.cards(pages)).collect()] == [1]
+    comp = {r.source: r for r in crawl.completeness(crawl.latest_search_rows(pages)).collect()}
+    assert comp["A"].cards == 1 and comp["A"].distinct_urls == 0 and not comp["A"].complete
+    assert comp["B"].pages == 3 and comp["B"].max_page == 3 and comp["B"].advertised is None
+    assert comp["B"].cards == 1 and not comp["B"].complete
