@@ -32,7 +32,7 @@ DEFAULT_BATCH_TS = dt.datetime(2026, 11, 3, 0, 0, 0)
 
 def source_of(url_col) -> F.Column:
     """``A`` for a URL of the first site (it contains ``duproprio``), else ``B``."""
-    return F.when(F.col(url_col).contains("duproprio"), F.lit("A")).otherwise(F.lit("B"))
+    return F.when(F.col(url_col).contains(crawl.SOURCE_A_URL_MARK), F.lit(crawl.SOURCE_A)).otherwise(F.lit(crawl.SOURCE_B))
 
 
 def diff(snapshot: DataFrame, stored: DataFrame, by_presence: bool = False) -> DataFrame:

@@ -29,6 +29,8 @@ from immoflow.operators.markup import parse_html
 from immoflow.sources.tables import read_table
 
 SOURCE_A, SOURCE_B = "A", "B"
+# Text that marks a listing URL of the first site (source A); other URLs are source B.
+SOURCE_A_URL_MARK = "duproprio"
 
 # Element selectors of source A (tag, class); a class with spaces must match the whole attribute.
 A_CARD = ("div", "search-results-listings-list__container")
@@ -475,11 +477,18 @@ def spec_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         ["url", "source"],
     )
-    return maps.select(
+    per_page = maps.select(
         "url", "source",
         F.when(is_a, F.col("main")).alias("main_specs"),
         F.when(is_a, F.col("dotted")).otherwise(F.col("items")).alias("row_specs"),
     )
+    # One row per URL: a page of the URL's own site is preferred over the other site's.
+    own_site = F.when(F.col("url").contains(SOURCE_A_URL_MARK), F.lit(SOURCE_A)).otherwise(F.lit(SOURCE_B))
+    best = per_page.groupBy("url").agg(
+        F.min_by(F.struct("source", "main_specs", "row_specs"),
+                 F.struct((F.col("source") != own_site).alias("other"), F.col("source"))).alias("p")
+    )
+    return best.select("url", "p.source", "p.main_specs", "p.row_specs")
 
 
 def rejects(rows: DataFrame) -> DataFrame:
