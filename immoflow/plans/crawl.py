@@ -448,13 +448,16 @@ def details_b(latest: DataFrame) -> DataFrame:
 
 
 def details_source_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed attributes of source A detail pages, one row per listing URL."""
-    return details_a(latest_usable_details(_pages(spark, data_dir)))
+    """Typed attributes of source A detail pages, one row per listing URL.
+
+    Only source A pages are read and parsed; the source filter reaches the Parquet scan.
+    """
+    return details_a(latest_usable_details(_pages(spark, data_dir).where(F.col("source") == SOURCE_A)))
 
 
 def details_source_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed attributes and both taxes of source B detail pages, one row per listing URL."""
-    return details_b(latest_usable_details(_pages(spark, data_dir)))
+    return details_b(latest_usable_details(_pages(spark, data_dir).where(F.col("source") == SOURCE_B)))
 
 
 def all_details(latest: DataFrame) -> DataFrame:
