@@ -31,11 +31,21 @@ DENSITY_SCHEMA = T.StructType(
 )
 
 
-def _range_stats(df: DataFrame, col: str):
+def value_stats(df: DataFrame, cols: list[str]) -> dict[str, dict]:
+    """Minimum, maximum, count and sample standard deviation of the non-null, non-NaN
+    values of each column, all in one aggregation (a few scalars per column)."""
+    aggs = []
+    for c in cols:
+        v = F.when(~F.isnan(F.col(c)), F.col(c))
+        aggs += [F.min(v).alias(f"{c}_lo"), F.max(v).alias(f"{c}_hi"), F.count(v).alias(f"{c}_n"),
+                 F.stddev_samp(v).alias(f"{c}_sd")]
+    row = df.agg(*aggs).first()
+    return {c: {"lo": row[f"{c}_lo"], "hi": row[f"{c}_hi"], "n": row[f"{c}_n"], "sd": row[f"{c}_sd"]} for c in cols}
+
+
+def _range_stats(df: DataFrame, col: str, stats: dict | None = None):
     vals = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col))).select(F.col(col).alias("v"))
-    row = vals.agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd")
-    ).first()
+    row = stats if stats is not None else value_stats(df, [col])[col]
     return vals, row
 
 
@@ -46,14 +56,14 @@ def bin_layout(lo: float, hi: float, bins: int):
     return lo, hi, (hi - lo) / bins
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int = 30, stats: dict | None = None) -> DataFrame:
     """``bins`` equal-width bins from the minimum to the maximum of the non-null values.
 
     A value x falls in bin ``min(floor((x - lo) / w), bins - 1)``, so the maximum lands in
     the last bin; empty bins are present with a zero count.
     """
     spark = df.sparkSession
-    vals, row = _range_stats(df, col)
+    vals, row = _range_stats(df, col, stats)
     if row is None or row["n"] == 0:
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
     lo, hi, w = bin_layout(row["lo"], row["hi"], bins)
@@ -71,7 +81,7 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     )
 
 
-def gaussian_density(df: DataFrame, col: str, bins: int = 30, points: int = 200) -> DataFrame:
+def gaussian_density(df: DataFrame, col: str, bins: int = 30, points: int = 200, stats: dict | None = None) -> DataFrame:
     """Gaussian kernel density of the non-null values on the scale of the histogram.
 
     Bandwidth ``h = stddev_samp × n^(-1/5)``; ``points`` abscissae evenly spaced from the
@@ -81,7 +91,7 @@ def gaussian_density(df: DataFrame, col: str, bins: int = 30, points: int = 200)
     No rows when there are fewer than two values or they are all equal.
     """
     spark = df.sparkSession
-    vals, row = _range_stats(df, col)
+    vals, row = _range_stats(df, col, stats)
     if row is None or row["n"] < 2 or row["sd"] is None or row["sd"] == 0:
         return spark.createDataFrame([], DENSITY_SCHEMA)
     n, lo, hi, sd = row["n"], row["lo"], row["hi"], row["sd"]

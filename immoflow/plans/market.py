@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immoflow.functions.fmt import format_grouped_2, format_plain_2
-from immoflow.operators.histogram import equal_width_histogram, gaussian_density
+from immoflow.operators.histogram import equal_width_histogram, gaussian_density, value_stats
 from immoflow.operators.ranking import exact_median, ordered_positions
 from immoflow.plans.listings import NORMALIZED_LISTINGS_SQL, load_listings, search
 
@@ -201,12 +201,13 @@ def statistics_page(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(ranked.select(F.lit("demand_ranking").alias("figure"), F.col("postal_code").alias("label"),
                                (F.col("_pos") + 1).cast("int").alias("position"), F.lit(None).cast("double").alias("x"),
                                F.col("n").cast("double").alias("value")))
+    stats = value_stats(ratios, ["price_per_area", "nature_index"])
     for col in ("price_per_area", "nature_index"):
-        h = equal_width_histogram(ratios, col, 30)
+        h = equal_width_histogram(ratios, col, 30, stats[col])
         parts.append(h.select(F.lit(f"{col}_histogram").alias("figure"), F.lit(None).cast("string").alias("label"),
                               F.col("bin").alias("position"), F.col("lower").alias("x"),
                               F.col("value_count").cast("double").alias("value")))
-        d = gaussian_density(ratios, col, 30, 200)
+        d = gaussian_density(ratios, col, 30, 200, stats[col])
         parts.append(d.select(F.lit(f"{col}_density").alias("figure"), F.lit(None).cast("string").alias("label"),
                               F.col("point").alias("position"), F.col("x"), F.col("density").alias("value")))
     out = parts[0]
