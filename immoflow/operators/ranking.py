@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from immoflow.session import shared_dir
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
 def ordered_positions(
     df: DataFrame,
     order_cols: list,
@@ -40,8 +34,10 @@ def ordered_positions(
     group_cols = list(group_cols)
     shared_dir(df.sparkSession)
     keys = [F.col(g) for g in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
+    # Without an explicit count the range shuffle uses the session's partition count and
+    # adaptive execution may merge neighbouring ranges, which keeps the order intact.
+    spread_out = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = spread_out.sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
     if weight_col is None:
         # Local position: the row's index inside its (sorted) partition.
         ranged = ranged.withColumn("_local", F.monotonically_increasing_id()).withColumn("_w", F.lit(1).cast("long"))
