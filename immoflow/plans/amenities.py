@@ -419,3 +419,13 @@ SELECT 'Lignes de métro', fsa, route_name,
     coalesce(directions, ''), ' (Codes Postaux: ', coalesce(postcodes, ''), ').'))
 FROM ({DESCRIBE_LINES_SQL}) l
 """
+
+
+def _sample_map_sql(table: str, label: str) -> str:
+    cols = DISPLAYED_COLUMNS[table]
+    keys = ", ".join(f"'{c}'" for c in cols)
+    values = ", ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    return f"SELECT '{label}' AS type, fsa, rank, MAP([{keys}], [{values}]) AS fields FROM ({_sample_sql(table)}) s"
+
+
+AMENITY_SAMPLE_SQL = " UNION ALL ".join(_sample_map_sql(t, label) for t, label in AMENITY_TABLES)
