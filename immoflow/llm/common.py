@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from immoflow.session import fresh_path
 
 # A side is broadcast only when its stored rows need at most this many bytes.
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 # Texts are handled in slices of about this many bytes, so numpy buffers stay small.
 SLICE_BYTES = 2 * 1024 * 1024
 

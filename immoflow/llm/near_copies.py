@@ -23,6 +23,9 @@ SHINGLE = 5
 # Shingles of about this share of all documents are frequent. It bounds how many there are:
 # their number is at most the mean number of shingles over half the share.
 FREQUENT = 0.004
+# Signatures of a set beyond those needed, in percent of its size. So similar sets must share
+# several, and a passage that unlike documents have in common is rarely enough.
+EXTRA = 10
 # Most shingles and documents of one block in the exact comparison.
 BLOCK_SHINGLES, BLOCK_DOCS = 150_000, 400
 
@@ -52,23 +55,27 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(np.array([r[0] for r in counts.where(F.col("docs") >= least).select("shingle").collect()], np.int64).view(np.uint64))
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Keys of which any two sets of at least ``PERCENT`` similarity have one in common.
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """Keys of a set, and how many of them any set of at least ``PERCENT`` similarity shares.
 
     A similar set lacks fewer than ``need`` of these shingles. So both share a rare one of the
-    first ``need``; or, where frequent ones are needed too, they share two of one class,
-    because taking x shingles of a class while sharing at most one accounts for x - 1 missing.
-    The number of classes follows the size of the set, in steps that similar sets have in common.
+    first ``need``, and one more for each further rare shingle taken. Where frequent ones are
+    needed too, they share two of one class, because taking x shingles of a class while
+    sharing at most one accounts for x - 1 missing. The number of classes follows the size of
+    the set, in steps that similar sets have in common.
     """
     n = len(shingles)
     need = n - -(-PERCENT * n // 100) + 1
     if not n:
-        return shingles
+        return shingles, 1
     place = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
     common = frequent[place] == shingles if len(frequent) else np.zeros(n, bool)
     rare, often = shingles[~common], shingles[common]
+    extra = EXTRA * n // 100
+    if len(rare) >= need + extra:  # a similar set may be smaller, and have fewer to spare
+        return rare[: need + extra], EXTRA * -(-PERCENT * n // 100) // 100 + 1
     if len(rare) >= need:
-        return rare[:need]
+        return rare, 1
     need -= len(rare)
     out = [rare]
     for band in {n.bit_length(), (n * 100 // PERCENT).bit_length()}:
@@ -88,19 +95,41 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
             if not same.any():
                 break
             out.append(mix(mix(taken[:-apart][same] + salt) + taken[apart:][same]))
-    return np.unique(np.concatenate(out))
+    return np.unique(np.concatenate(out)), 1
 
 
 def _signed(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, and the signatures of every document."""
+    """doc_id, n_shingles, a digest of the whole set, its signatures and how many must be shared."""
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _sets(batch)
         digests = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() for s in sets]
+        keys = [signatures(s, frequent) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), _lists([signatures(s, frequent) for s in sets])],
-            ["doc_id", "n_shingles", "digest", "signatures"])
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+             _lists([k for k, _ in keys]), pa.array([least for _, least in keys], pa.int32())],
+            ["doc_id", "n_shingles", "digest", "signatures", "least"])
 
-    return map_slices(docs, sign, "doc_id long, n_shingles long, digest binary, signatures array<long>")
+    return map_slices(docs, sign, "doc_id long, n_shingles long, digest binary, signatures array<long>, least int")
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """Rows whose signature several nodes have, with ``first``, the smallest of these nodes."""
+    same = Window.partitionBy("signature")
+    return (keys.withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+            .where("first <> last").drop("last"))
+
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """Edges a, b that connect nodes which may be similar.
+
+    A node that shares fewer signatures than a similar one would need leaves, which may take
+    others below their least number in turn.
+    """
+    shared = stored(_shared(keys), "copies-shared")
+    for _ in range(2):
+        enough = F.count(F.lit(1)).over(Window.partitionBy("node")) >= F.col("least")
+        shared = _shared(shared.drop("first").withColumn("enough", enough).where("enough").drop("enough"))
+    return shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
 
 
 def _links(clustered: DataFrame) -> DataFrame:
@@ -175,10 +204,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # Equal sets are one node, their smallest doc_id.
     equal = stored(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "copies-equal")
     keys = signed.join(broadcast_below(equal.select(F.col("node").alias("doc_id")), 16), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
-    first = F.min("node").over(Window.partitionBy("signature"))
-    candidates = keys.withColumn("first", first).where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    clusters = stored(components(candidates).select("node", F.col("root").alias("cluster")), "copies-clusters")
+        F.col("doc_id").alias("node"), "least", F.explode("signatures").alias("signature"))
+    clusters = stored(components(_candidates(keys)).select("node", F.col("root").alias("cluster")), "copies-clusters")
 
     def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("doc_id"), _lists(_sets(batch))], ["cluster", "node", "shingles"])

@@ -54,7 +54,7 @@ def test_groups_equal_a_full_comparison(spark, monkeypatch, blocks, frequent):
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(4)
     for trial in range(3000):
-        n = int(rng.integers(1, 80))
+        n = int(rng.integers(1, 200))
         pool = np.sort(rng.integers(0, 2**63, 3 * n + 5).astype(np.uint64))
         frequent = pool[rng.random(len(pool)) < rng.random()]
         a = rng.permutation(pool)[:n]
@@ -62,8 +62,8 @@ def test_similar_sets_share_a_signature():
         more = np.setdiff1d(pool, a)[: int(rng.integers(0, n // 4 + 1))]
         b = np.concatenate((a[lost:], more))
         if len(b) and 100 * (n - lost) >= 80 * (n + len(more)):
-            found = [near_copies.signatures(np.sort(s), frequent) for s in (a, b)]
-            assert len(np.intersect1d(*found)), trial
+            (x, least_x), (y, least_y) = (near_copies.signatures(np.sort(s), frequent) for s in (a, b))
+            assert len(np.intersect1d(x, y)) >= max(least_x, least_y), trial
 
 
 def test_components(spark):
