@@ -98,18 +98,28 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.unique(np.concatenate(out)), 1
 
 
-def _signed(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, its signatures and how many must be shared."""
-    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _digests(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and a digest of the whole set for every document."""
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _sets(batch)
         digests = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() for s in sets]
-        keys = [signatures(s, frequent) for s in sets]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())],
+                                          ["doc_id", "n_shingles", "digest"])
+
+    return map_slices(docs, digest, "doc_id long, n_shingles long, digest binary")
+
+
+def _keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """node, least and signature: a row for each signature of every document."""
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = [signatures(s, frequent) for s in _sets(batch)]
+        sizes = [len(k) for k, _ in keys]
+        nodes = batch.column("doc_id").to_numpy()
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-             _lists([k for k, _ in keys]), pa.array([least for _, least in keys], pa.int32())],
-            ["doc_id", "n_shingles", "digest", "signatures", "least"])
+            [pa.array(np.repeat(nodes, sizes)), pa.array(np.repeat(np.array([least for _, least in keys], np.int32), sizes)),
+             pa.array(np.concatenate([k for k, _ in keys]).view(np.int64))], ["node", "least", "signature"])
 
-    return map_slices(docs, sign, "doc_id long, n_shingles long, digest binary, signatures array<long>, least int")
+    return map_slices(docs, sign, "node long, least int, signature long")
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -125,7 +135,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
     A node that shares fewer signatures than a similar one would need leaves, which may take
     others below their least number in turn.
     """
-    shared = stored(_shared(keys), "copies-shared")
+    shared = _shared(keys)
     for _ in range(2):
         enough = F.count(F.lit(1)).over(Window.partitionBy("node")) >= F.col("least")
         shared = _shared(shared.drop("first").withColumn("enough", enough).where("enough").drop("enough"))
@@ -149,6 +159,7 @@ def _links(clustered: DataFrame) -> DataFrame:
 
     width = lambda which: F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.size("shingles"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
     blocks = compared.groupBy("cluster").agg(width(~F.col("near")).alias("far_blocks"), width(F.col("near")).alias("near_blocks"), width(F.lit(True)).alias("all")).where("far_blocks > 0")
+    blocks = broadcast_below(stored(blocks, "copies-blocks"), 24)
     # A cluster that fits one block is one group.
     near_blocks = F.when(F.col("all") == 1, 0).otherwise(F.col("near_blocks"))
     dealt = compared.join(blocks, "cluster").withColumn("near_blocks", near_blocks).withColumn(
@@ -200,11 +211,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     a doc_id are taken for one document. Only doc_id and text are read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(_signed(docs, frequent_shingles(docs)), "copies-signed")
+    sets = stored(_digests(docs), "copies-digests")
     # Equal sets are one node, their smallest doc_id.
-    equal = stored(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "copies-equal")
-    keys = signed.join(broadcast_below(equal.select(F.col("node").alias("doc_id")), 16), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), "least", F.explode("signatures").alias("signature"))
+    equal = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "copies-equal")
+    nodes = docs.join(broadcast_below(equal.select(F.col("node").alias("doc_id")), 16), "doc_id", "left_semi")
+    keys = _keys(nodes, frequent_shingles(docs))
     clusters = stored(components(_candidates(keys)).select("node", F.col("root").alias("cluster")), "copies-clusters")
 
     def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -214,7 +225,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     clustered = stored(map_slices(members, shingled, "cluster long, node long, shingles array<long>").dropDuplicates(["node"]), "copies-sets")
     roots = stored(components(_links(clustered)), "copies-roots")
     named = equal.join(broadcast_below(roots, 32), "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
-    return signed.join(broadcast_below(named, 48), "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(broadcast_below(named, 48), "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
