@@ -70,10 +70,10 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SL
 
 
 def map_slices(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-               text: str = "text") -> DataFrame:
+               text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``make`` to every slice of ``df``; it may return fewer or more rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(make, slices(batches, text))
+        return map(make, slices(batches, text, size))
 
     return df.mapInArrow(run, schema)
