@@ -1,7 +1,8 @@
 """Token lookups for whole texts through the distinct chunks they consist of.
 
-A split pattern of byte-level tokenizers never joins a character other than white space
-with a space after it, so a text can be cut there and each distinct chunk encoded once.
+Split patterns of byte-level tokenizers look at a character's class and never back. So a text
+can be cut before a space, comma, stop or line feed that follows a letter or digit, and
+each distinct chunk is encoded once.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ import re
 from collections.abc import Callable
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_RUN = re.compile(r"\s |\x00")
+# Runs of white space or punctuation belong together; texts with them are cut at spaces only.
+_RUN = re.compile(r"\s\s|\x00|[\W_][.,]")
 # Chunks that one Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
 def chunks(text: str) -> list[str]:
-    """``text`` cut before every space that follows a character other than white space."""
+    """``text`` in pieces that can be encoded one by one; some may be empty."""
     if _RUN.search(text):
         return _CUT.split(text)
-    return text.replace(" ", "\x00 ").split("\x00")
+    return text.replace(" ", "\x00 ").replace(",", "\x00,").replace(".", "\x00.").replace("\n", "\x00\n\x00").split("\x00")
 
 
 class ChunkTable:
@@ -30,14 +32,10 @@ class ChunkTable:
         self.known: dict[str, object] = {}
 
     def __call__(self, text: str) -> list:
-        """The encoded chunks of ``text`` in order; none for an empty text."""
-        parts = [x for x in chunks(text) if x]
-        found = list(map(self.known.get, parts))
-        if None in found:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                found = [None] * len(parts)
-            new = list({p for p, f in zip(parts, found) if f is None})
+        """The encoded chunks of ``text`` in order."""
+        parts = chunks(text)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list(set(parts).difference(self.known)):
             self.known.update(zip(new, self.encode(new)))
-            found = list(map(self.known.__getitem__, parts))
-        return found
+        return list(map(self.known.__getitem__, parts))

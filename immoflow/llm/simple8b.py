@@ -17,13 +17,8 @@ _LOW = np.uint64((1 << 60) - 1)
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    """Bits that each value needs, 0 for 0."""
-    out, left = np.zeros(values.shape, np.uint8), values.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        large = left >= np.uint64(1 << step)
-        out += large * np.uint8(step)
-        left >>= large * np.uint64(step)
-    return out + (left > 0)
+    """Bits that each value needs, 0 for 0; from 2**53 on perhaps one more."""
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
