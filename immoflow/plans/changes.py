@@ -26,8 +26,14 @@ from immoflow.sources.tables import read_table
 
 LISTING_NAMES = [name for name, _ in LISTING_COLUMNS]
 MONEY = "decimal(18,2)"
-# Batch timestamp used when none is given: the day after the archived crawl.
-DEFAULT_BATCH_TS = dt.datetime(2026, 11, 3, 0, 0, 0)
+
+
+def crawl_batch_ts(pages: DataFrame) -> dt.datetime:
+    """Midnight after the day a crawl's first result page was fetched: its default batch timestamp."""
+    first = pages.where(F.col("kind") == "search").agg(F.min("fetched_at")).first()[0]
+    if first is None:
+        raise ValueError("the crawl holds no result page; pass a batch timestamp")
+    return dt.datetime.combine(first.date() + dt.timedelta(days=1), dt.time())
 
 
 def source_of(url_col) -> F.Column:
@@ -226,7 +232,7 @@ def run_refresh(
     pages: DataFrame,
     replies: DataFrame,
     listings: DataFrame,
-    batch_ts: dt.datetime = DEFAULT_BATCH_TS,
+    batch_ts: dt.datetime | None = None,
     batch_id: str | None = None,
     by_presence: bool = False,
 ) -> VersionedStore:
@@ -235,9 +241,10 @@ def run_refresh(
 
     The starting state is the latest published ``state`` of the store, or ``listings`` for
     a new store. A batch already published is skipped, so a restart never appends history
-    twice. ``by_presence`` classifies changes by presence (see ``diff``).
+    twice. Without ``batch_ts`` the batch is dated by its crawl. ``by_presence`` classifies changes by presence (see ``diff``).
     """
     store = VersionedStore(spark, store_root)
+    batch_ts = batch_ts or crawl_batch_ts(pages)
     batch_id = batch_id or batch_ts.isoformat()
     if store.is_published(batch_id):
         return store
@@ -265,7 +272,7 @@ def run_refresh(
 
 
 def run_refresh_from_dir(spark: SparkSession, data_dir: str, store_root: str,
-                         batch_ts: dt.datetime = DEFAULT_BATCH_TS, batch_id: str | None = None) -> VersionedStore:
+                         batch_ts: dt.datetime | None = None, batch_id: str | None = None) -> VersionedStore:
     return run_refresh(
         spark, store_root,
         read_table(spark, data_dir, "web_pages"),
@@ -275,17 +282,18 @@ def run_refresh_from_dir(spark: SparkSession, data_dir: str, store_root: str,
     )
 
 
-def refresh(spark: SparkSession, data_dir: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS, store_root: str | None = None) -> DataFrame:
+def refresh(spark: SparkSession, data_dir: str, batch_ts: dt.datetime | None = None, store_root: str | None = None) -> DataFrame:
     """The next current table after applying the archived crawl to the stored listings."""
     root = store_root or fresh_path(spark, "refresh")
     store = run_refresh_from_dir(spark, data_dir, root, batch_ts)
     return store.current("state").select(*LISTING_NAMES)
 
 
-def refresh_history(spark: SparkSession, data_dir: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS,
+def refresh_history(spark: SparkSession, data_dir: str, batch_ts: dt.datetime | None = None,
                     store_root: str | None = None) -> DataFrame:
     """The history rows one refresh appends: full rows for new listings, sparse for the rest."""
     root = store_root or fresh_path(spark, "refresh")
+    batch_ts = batch_ts or crawl_batch_ts(read_table(spark, data_dir, "web_pages"))
     batch_id = batch_ts.isoformat()
     store = run_refresh_from_dir(spark, data_dir, root, batch_ts, batch_id)
     return spark.read.parquet(store.batch_path("history", batch_id))
@@ -295,17 +303,19 @@ def market_changes_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per FSA, what one crawl changes: new listings, price changes and sales (completeness
     guard applied), and the mean relative price change in percent.
 
-    Stored listings give the FSA of price changes and sales; a new listing's FSA comes
-    from its geocoded card address. Changes whose FSA is unknown are left out.
+    New listings are those whose URL is not stored; their FSA comes from the geocoded card
+    address, so they count before their detail page is fetched. Stored listings give the FSA
+    of the rest. Changes whose FSA is unknown are left out.
     """
     inputs = crawl_inputs(spark, data_dir)
     applied = inputs.applied_changes()
     stored_fsa = inputs.stored.select("url", "fsa")
-    old = applied.where(F.col("action").isin("price_change", "sold")).join(stored_fsa, "url", "left")
-    new = inputs.new_rows(applied, only_absent=False).select("url", "fsa").withColumn("action", F.lit("new"))
+    old = applied.where(F.col("action").isin("price_change", "sold")).join(stored_fsa, "url")
+    new = (inputs.cards.select("url", "address").join(stored_fsa.select("url"), "url", "left_anti")
+           .join(inputs.geo.select("address", "fsa"), "address").select("url", "fsa").withColumn("action", F.lit("new")))
     change_pct = F.when(
         F.col("action") == "price_change",
-        (F.col("price").cast("double") - F.col("old_price")) / F.col("old_price") * 100,
+        F.try_divide(F.col("price").cast("double") - F.col("old_price"), F.col("old_price")) * 100,
     )
     rows = old.select("fsa", "action", change_pct.alias("pct")).unionByName(
         new.select("fsa", "action", F.lit(None).cast("double").alias("pct"))

@@ -17,7 +17,7 @@ from immoflow.functions.fmt import ntz_literal
 from immoflow.operators.joins import broadcast_if_small
 from immoflow.operators.keys import key_violations, surrogate_ids
 from immoflow.operators.publish import VersionedStore
-from immoflow.plans.changes import DEFAULT_BATCH_TS, LISTING_NAMES, MONEY
+from immoflow.plans.changes import LISTING_NAMES, MONEY, crawl_batch_ts
 from immoflow.plans.listings import load_listings
 from immoflow.schemas import CHARGER_COLUMNS, LINE_COLUMNS, PARKING_COLUMNS, STOP_COLUMNS, TABLE_KEYS
 from immoflow.session import fresh_path
@@ -52,21 +52,14 @@ def amenity_dimensions(spark: SparkSession, data_dir: str, batch_ts: dt.datetime
     }
 
 
-def _previous_max(store: VersionedStore, name: str, column: str) -> int:
-    df = store.current(name)
-    if df is None:
-        return 0
-    v = df.agg(F.max(column)).first()[0]
-    return int(v) if v is not None else 0
-
-
 def write_dimensions(spark: SparkSession, data_dir: str, store: VersionedStore, batch_ts: dt.datetime,
                      batch_id: str) -> dict[str, str]:
-    """Write the five dimensions as new versions; ids continue after the previous version's."""
+    """Write the five dimensions as new versions; ids continue after those of all earlier versions."""
     after = {
-        "dim_listings": _previous_max(store, "dim_listings", "dw_id"),
-        "dim_lines": _previous_max(store, "dim_lines", "dw_ligne_id"),
-        "dim_stops": _previous_max(store, "dim_stops", "dw_arrets_id"),
+        # History rows of refreshes in the same store take their ids from the listing dimension's range.
+        "dim_listings": max(store.max_value("dim_listings", "dw_id"), store.max_value("history", "dw_id")),
+        "dim_lines": store.max_value("dim_lines", "dw_ligne_id"),
+        "dim_stops": store.max_value("dim_stops", "dw_arrets_id"),
     }
     dims = {"dim_listings": listing_dimension(load_listings(spark, data_dir), batch_ts, after["dim_listings"])}
     dims.update(amenity_dimensions(spark, data_dir, batch_ts, after))
@@ -111,30 +104,60 @@ def fact_table(dims: dict[str, DataFrame], batch_ts: dt.datetime) -> DataFrame:
     )
 
 
-def build(spark: SparkSession, data_dir: str, store_root: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS,
-          with_fact: bool = True) -> VersionedStore:
+# Key column of the fact -> its dimension and that dimension's key.
+FACT_KEYS = {
+    "logement_id": ("dim_listings", "dw_id"),
+    "metro_ligne_id": ("dim_lines", "dw_ligne_id"),
+    "metro_arret_id": ("dim_stops", "dw_arrets_id"),
+    "borne_id": ("dim_chargers", "nom_borne_recharge"),
+    "stationnement_id": ("dim_parking", "id_sta"),
+}
+
+
+def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per key column of the fact: distinct keys without a dimension row, and fact rows that hold one.
+
+    Keys are counted before they are joined, so a key with very many fact rows costs one row.
+    """
+    out = None
+    for column, (name, key) in FACT_KEYS.items():
+        used = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).count()
+        lost = used.join(dims[name].select(F.col(key).alias("key")), "key", "left_anti")
+        part = lost.agg(F.count(F.lit(1)).alias("orphan_keys"), F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows"))
+        part = part.select(F.lit(column).alias("key_column"), "orphan_keys", "orphan_rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def build(spark: SparkSession, data_dir: str, store_root: str, batch_ts: dt.datetime | None = None) -> VersionedStore:
     """Write dimensions, then the fact from the written dimensions, and publish them together.
 
+    A fact with keys that no dimension row has is not published. Without ``batch_ts`` the
+    build is dated by the archived crawl.
+
     A rebuild publishes a complete new version, which replaces the previous one for readers.
     """
     store = VersionedStore(spark, store_root)
+    batch_ts = batch_ts or crawl_batch_ts(read_table(spark, data_dir, "web_pages"))
     batch_id = f"warehouse-{batch_ts.isoformat()}-{len(store.markers()) + 1}"
     tables = write_dimensions(spark, data_dir, store, batch_ts, batch_id)
-    if with_fact:
-        dims = {name: spark.read.parquet(path) for name, path in tables.items()}
-        tables["fact_listings"] = store.write("fact_listings", fact_table(dims, batch_ts), batch_id)
+    dims = {name: spark.read.parquet(path) for name, path in tables.items()}
+    tables["fact_listings"] = store.write("fact_listings", fact_table(dims, batch_ts), batch_id)
+    orphans = orphan_keys(spark.read.parquet(tables["fact_listings"]), dims).where("orphan_keys > 0").collect()
+    if orphans:
+        raise ValueError(f"fact keys without a dimension row: {orphans}")
     store.publish(batch_id, tables)
     return store
 
 
-def load_dimensions(spark: SparkSession, data_dir: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS,
+def load_dimensions(spark: SparkSession, data_dir: str, batch_ts: dt.datetime | None = None,
                     store_root: str | None = None) -> DataFrame:
-    """Write the listing and amenity dimensions; return the listing dimension."""
-    store = build(spark, data_dir, store_root or fresh_path(spark, "warehouse"), batch_ts, with_fact=False)
+    """Write the listing and amenity dimensions and the fact that uses their ids; return the listing dimension."""
+    store = build(spark, data_dir, store_root or fresh_path(spark, "warehouse"), batch_ts)
     return store.current("dim_listings")
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, batch_ts: dt.datetime = DEFAULT_BATCH_TS,
+def build_warehouse(spark: SparkSession, data_dir: str, batch_ts: dt.datetime | None = None,
                     store_root: str | None = None) -> DataFrame:
     """Build the star schema and return the published fact table."""
     store = build(spark, data_dir, store_root or fresh_path(spark, "warehouse"), batch_ts)

@@ -99,6 +99,13 @@ GEOCODE_REPLY_COLUMNS = [
     ("fetched_at", T.TimestampNTZType()),
 ]
 
+# Pages and replies of the crawls after the first one name their crawl, the day it began.
+CRAWL_COLUMNS = [
+    ("crawl", T.StringType()),
+    ("started_at", T.TimestampNTZType()),
+    ("finished_at", T.TimestampNTZType()),
+]
+
 
 def struct_of(columns) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in columns])
@@ -121,6 +128,9 @@ TABLE_SCHEMAS = {
     "snow_parking": PARKING,
     "web_pages": WEB_PAGES,
     "geocode_replies": GEOCODE_REPLIES,
+    "later_pages": struct_of([*WEB_PAGE_COLUMNS, ("crawl", T.StringType())]),
+    "later_replies": struct_of([*GEOCODE_REPLY_COLUMNS, ("crawl", T.StringType())]),
+    "crawls": struct_of(CRAWL_COLUMNS),
 }
 
 # Primary keys of the keyed source tables.

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str = "immoflow") -> SparkSession:
     """A local session tuned for small data: few shuffle partitions, AQE on, no web UI."""
-    return (
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,6 +25,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
         .config("spark.driver.memory", os.environ.get("IMMOFLOW_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
+    shared_dir(session)  # some jobs checkpoint
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="immoflow-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -31,6 +31,14 @@ def test_csv_reader_keeps_text_and_nulls_tokens(spark, scratch):
     assert b.longitude is None and b.postal_code is None and b.fsa is None and b.type_emplacement is None
 
 
+def test_csv_columns_are_matched_by_name_in_every_file(spark, scratch):
+    for i, text in enumerate(["NOM_BORNE_RECHARGE,VILLE,NOM_PARC\na,Laval,P1\n", "VILLE,NOM_PARC,NOM_BORNE_RECHARGE\nDorval,P2,b\n", ""]):
+        with open(os.path.join(scratch, f"part {i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = read_headed_csv(spark, scratch, "ev_chargers").collect()
+    assert {(r.nom_borne_recharge, r.ville, r.nom_parc) for r in rows} == {("a", "Laval", "P1"), ("b", "Dorval", "P2")}
+
+
 def _workbook(rows_xml: str, shared: list[str]) -> bytes:
     buf = io.BytesIO()
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

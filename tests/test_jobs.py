@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from immoflow.operators.publish import VersionedStore
-from immoflow.plans import amenities, changes, crawl, listings, market, proximity, warehouse
+from immoflow.plans import amenities, changes, crawl, geocode, listings, market, proximity, warehouse
 from immoflow.streaming.pages import page_extraction_stream, run_page_extraction_stream
-from immoflow.streaming.refresh import refresh_stream
+from immoflow.streaming.refresh import refresh_stream, run_refresh_stream
 from tests.compare import rows_of
 
 
@@ -105,7 +106,6 @@ def test_streams_match_batch_and_resume_without_duplicates(spark, data_root, scr
     assert rows_of(streamed) == rows_of(batch)
     assert len(store.markers()) == 3
     assert rows_of(page_extraction_stream(spark, odd).toPandas()) == rows_of(batch)
-    assert rows_of(refresh_stream(spark, odd).toPandas()) == rows_of(changes.refresh(spark, odd).toPandas())
 
 
 def test_markers_are_append_only(spark, scratch):
@@ -119,21 +119,59 @@ def test_markers_are_append_only(spark, scratch):
     assert store.current("t").count() == 5 and store.all_versions("t").count() == 8
 
 
-def test_refresh_stream_resumes_without_repeating_history(spark, data_root, scratch):
+def test_refresh_stream_applies_each_complete_crawl_once(spark, data_root, scratch):
     odd = f"{data_root}/odd"
-    folder = os.path.join(scratch, "tables")
-    for name in ("listings", "geocode_replies"):
-        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(os.path.join(folder, f"{name}.parquet"))
-    spark.read.parquet(f"{odd}/web_pages.parquet").repartition(3, "url").write.parquet(
-        os.path.join(folder, "web_pages.parquet")
-    )
-    from immoflow.streaming.refresh import archive_streams, run_refresh_stream
-
-    root = os.path.join(scratch, "stream")
-    archive_streams(spark, folder, root, max_files_per_trigger=1)  # stopped after archiving
+    folder, root = os.path.join(scratch, "tables"), os.path.join(scratch, "stream")
+    read = lambda name: spark.read.parquet(f"{odd}/{name}.parquet")
+    land = lambda name, rows: rows.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+    current = lambda store: rows_of(store.current("state").select(*changes.LISTING_NAMES).toPandas())
+    early = F.hour("fetched_at") < 9
+    land("listings", read("listings"))
+    for name in ("crawls", "later_pages", "later_replies", "geocode_replies"):
+        land(name, read(name).limit(0))
+    land("web_pages", read("web_pages").where(early))
+    assert run_refresh_stream(spark, folder, root).markers() == []  # half a crawl changes nothing
+    land("web_pages", read("web_pages").where(~early))
+    land("geocode_replies", read("geocode_replies"))
+    land("crawls", read("crawls").where("crawl = '2026-11-02'"))
+    store = run_refresh_stream(spark, folder, root)
+    assert current(store) == rows_of(changes.refresh(spark, odd).toPandas())
+    first = store.all_versions("history").count()
+    for name in ("later_pages", "later_replies"):
+        land(name, read(name))
+    land("crawls", read("crawls").where("crawl > '2026-11-02'"))  # the third never finished
+    store = run_refresh_stream(spark, folder, root)
+    history = store.all_versions("history")
+    assert len(store.markers()) == 2 and history.count() > first
+    assert history.select("dw_id").distinct().count() == history.count()
+    after = current(store)
     store = run_refresh_stream(spark, folder, root)
-    history = store.all_versions("history").count()
-    store = run_refresh_stream(spark, folder, root)  # restarted after publishing
-    assert len(store.markers()) == 1 and store.all_versions("history").count() == history
-    final = store.current("state").select(*changes.LISTING_NAMES)
-    assert rows_of(final.toPandas()) == rows_of(changes.refresh(spark, odd).toPandas())
+    assert len(store.markers()) == 2 and current(store) == after
+    assert rows_of(refresh_stream(spark, odd).toPandas()) == after
+
+
+def test_one_store_holds_warehouse_and_refreshes(spark, sf, scratch):
+    root = os.path.join(scratch, "both")
+    warehouse.build(spark, sf, root)
+    changes.refresh(spark, sf, store_root=root)
+    later = lambda name: spark.read.parquet(f"{sf}/{name}.parquet").where("crawl = '2026-11-09'").drop("crawl")
+    changes.run_refresh(spark, root, later("later_pages"), later("later_replies"), spark.read.parquet(f"{sf}/listings.parquet"))
+    warehouse.load_dimensions(spark, sf, store_root=root)
+    store = VersionedStore(spark, root)
+    assert len(store.markers()) == 4  # both crawls took effect without a given timestamp
+    ids = store.all_versions("dim_listings").select("dw_id").unionByName(store.all_versions("history").select("dw_id"))
+    assert ids.distinct().count() == ids.count()
+    dims = {name: store.current(name) for name in warehouse.DIMENSIONS}
+    fact = store.current("fact_listings")
+    assert {(r.orphan_keys, r.orphan_rows) for r in warehouse.orphan_keys(fact, dims).collect()} == {(0, 0)}
+    dims["dim_listings"] = dims["dim_listings"].where("price is not null")
+    lost = {r.key_column: r.orphan_keys for r in warehouse.orphan_keys(fact, dims).collect()}
+    assert lost["logement_id"] == store.current("dim_listings").where("price is null").count() > 0
+
+
+def test_market_changes_count_every_url_not_stored(spark, sf):
+    stored = {r.url for r in spark.read.parquet(f"{sf}/listings.parquet").select("url").collect()}
+    fsa = {r.url: r.fsa for r in geocode.geocode_enrich(spark, sf).collect()}
+    got = {r.fsa: r.new_listings for r in changes.market_changes_by_fsa(spark, sf).collect() if r.new_listings}
+    assert got == Counter(f for u, f in fsa.items() if u not in stored and f)
+
