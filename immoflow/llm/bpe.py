@@ -1,7 +1,7 @@
 """Byte-level BPE over a table of ranks: encode whole texts, and decode ids.
 
 Every distinct chunk of text is split by the vocabulary's pattern and encoded once, by
-folding ranked merges over its bytes; decoding concatenates the bytes of the ids.
+folding ranked merges over the bytes of its pieces; decoding concatenates the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,8 @@ from immoflow.llm.common import documents, map_slices, tokenizer_file
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 60
+# Pieces of more bytes are merged one by one.
+_WIDE = 32
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -28,27 +33,64 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece: merge the neighbours of lowest rank, leftmost first, while any rank applies."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > 200:
-        return _merge_long(piece, ranks)
-    parts = [piece[i: i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i: i + 2], _NEVER) for i in range(len(piece) - 1)]
-    while pairs and (low := min(pairs)) < _NEVER:
-        i = pairs.index(low)
-        parts[i] += parts.pop(i + 1)
-        del pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], _NEVER)
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], _NEVER)
-    return [ranks[p] for p in parts]
+class Merges:
+    """Ranked merges of many pieces at once. ``ranks`` holds every single byte."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        self.first = np.array([[ranks.get(bytes([i, j]), _NEVER) for j in range(256)] for i in range(256)], np.int64)
+        pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        self.pairs, self.merged = np.array([*sorted(pairs), (_NEVER << 1, _NEVER)], np.int64).T.copy()
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each two neighbouring ids together."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], _NEVER)
+
+    def __call__(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of every piece: its neighbours of lowest rank merge, leftmost first, while any rank applies."""
+        out = [[self.ranks[p]] if p in self.ranks else _merge_long(p, self.ranks) if len(p) > _WIDE else None for p in pieces]
+        sizes = defaultdict(list)
+        for i, found in enumerate(out):
+            if found is None:
+                sizes[len(pieces[i])].append(i)
+        for size, places in sizes.items():
+            data = np.frombuffer(b"".join([pieces[i] for i in places]), np.uint8).reshape(-1, size)
+            for rows, ids in self._fold(data):
+                for row, x in zip(rows.tolist(), ids.tolist()):
+                    out[places[row]] = x
+        return out
+
+    def _fold(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers and ids of the pieces that are done, after each round of one merge a piece."""
+        rows, ids, ranks = np.arange(len(data)), self.single[data], self.first[data[:, :-1], data[:, 1:]]
+        while len(rows) and ranks.shape[1]:
+            at = ranks.argmin(axis=1)
+            low = ranks[np.arange(len(rows)), at]
+            more = low < _NEVER
+            yield rows[~more], ids[~more]
+            rows, ids, ranks, at, low = (x[more] for x in (rows, ids, ranks, at, low))
+            every = np.arange(len(rows))
+            ids[every, at] = low
+            ids, ranks = _without(ids, at + 1), _without(ranks, at)
+            left, right = np.flatnonzero(at > 0), np.flatnonzero(at < ranks.shape[1])
+            ranks[left, at[left] - 1] = self.rank(ids[left, at[left] - 1], ids[left, at[left]])
+            ranks[right, at[right]] = self.rank(ids[right, at[right]], ids[right, at[right] + 1])
+        yield rows, ids
+
+
+def _without(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values`` less the one at ``at`` in each row."""
+    stay = np.ones(values.shape, bool)
+    stay[np.arange(len(at)), at] = False
+    return values[stay].reshape(len(values), values.shape[1] - 1)
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """``merge`` for long pieces: a heap of pairs over linked parts, so time stays near linear."""
+    """The same for one long piece: a heap of pairs over linked parts, so time stays near linear."""
     n = len(piece)
     ends, after, before = list(range(1, n + 1)), list(range(1, n + 1)), list(range(-1, n - 1))
     heap = [(ranks[piece[i: i + 2]], i, i + 2) for i in range(n - 1) if piece[i: i + 2] in ranks]
@@ -75,21 +117,22 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _encoder(data: bytes, pattern: str) -> ChunkTable:
     """For each chunk: its ids as text with a space before each, and the bytes they decode to."""
     ranks = read_ranks(data)
-    pieces = {rank: piece for piece, rank in ranks.items()}
+    merges, tokens = Merges(ranks), {rank: (f" {rank}", piece) for piece, rank in ranks.items()}
     split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
-    def encode(new: list[str]) -> list[tuple[str, bytes]]:
-        out = []
-        for chunk in new:
-            ids = [i for piece in split.findall(chunk) for i in merge(piece.encode(), ranks)]
-            out.append(("".join(f" {i}" for i in ids), b"".join([pieces[i] for i in ids])))
-        return out
+    def encode(new: list[str]) -> Iterator[tuple[str, bytes]]:
+        found = [split.findall(chunk) for chunk in new]
+        distinct = list(set().union(*found))
+        ids = dict(zip(distinct, merges([p.encode() for p in distinct])))
+        for pieces in found:
+            parts = [tokens[i] for p in pieces for i in ids[p]]
+            yield "".join([text for text, _ in parts]), b"".join([piece for _, piece in parts])
 
     return ChunkTable(encode)
 
 
 def encode_text(text: str, data: bytes, pattern: str = PATTERN) -> list[int]:
-    return [int(i) for ids, _ in _encoder(data, pattern)(text) for i in ids.split()]
+    return [int(i) for ids, _ in _encoder(data, pattern)([text])[0] for i in ids.split()]
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
@@ -99,7 +142,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> D
     Only doc_id and text are read; repeated rows stay.
     """
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [_encoder(ranks, pattern)(t or "") for t in batch.column("text").to_pylist()]
+        found = _encoder(ranks, pattern)(batch.column("text").to_pylist())
         ids = [[int(i) for part, _ in x for i in part.split()] for x in found]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([b"".join([p for _, p in x]).decode() for x in found])],
@@ -113,8 +156,7 @@ def encoding_digests(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> D
     """Token count and digests of the ids and of the decoded bytes, without keeping either."""
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, ids, decoded = [], [], []
-        for text in batch.column("text").to_pylist():
-            found = _encoder(ranks, pattern)(text or "")
+        for found in _encoder(ranks, pattern)(batch.column("text").to_pylist()):
             line = "".join([x for x, _ in found])[1:].encode()
             counts.append(line.count(b" ") + 1 if line else 0)
             ids.append(hashlib.sha256(line).hexdigest())

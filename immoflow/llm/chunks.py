@@ -8,13 +8,13 @@ each distinct chunk is encoded once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 # Runs of white space or punctuation belong together; texts with them are cut at spaces only.
-_RUN = re.compile(r"\s\s|\x00|[\W_][.,]")
-# Chunks that one Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+_RUN = re.compile(r"[\s\x00.,](?:(?<=\s\s)|(?<=\x00)|(?<=[\W_][.,]))")
+# Chunks that one Python worker remembers, in about 300 MB, before it starts afresh.
+REMEMBERED = 1_000_000
 
 
 def chunks(text: str) -> list[str]:
@@ -27,15 +27,15 @@ def chunks(text: str) -> list[str]:
 class ChunkTable:
     """Remembers what ``encode`` returned for each distinct chunk."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], Iterable]):
         self.encode = encode
         self.known: dict[str, object] = {}
 
-    def __call__(self, text: str) -> list:
-        """The encoded chunks of ``text`` in order."""
-        parts = chunks(text)
+    def __call__(self, texts: Iterable[str | None]) -> list[list]:
+        """The encoded chunks of every text in order. Chunks new to the table are encoded together."""
+        parts = [chunks(t or "") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set(parts).difference(self.known)):
-            self.known.update(zip(new, self.encode(new)))
-        return list(map(self.known.__getitem__, parts))
+        new = list(set().union(*parts).difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        return [list(map(self.known.__getitem__, p)) for p in parts]

@@ -8,10 +8,11 @@ packed ids with block offsets, so a reader decodes just the blocks it needs.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ END = 0  # follows every document
 _PAGE = "file int, page int, first long, size long, doc_ids array<long>, lengths array<long>, words binary, offsets binary, escapes binary"
 
 
+# Chunks that keep their ids when they stand on lines of one text.
+_WORD = re.compile(r" ?\S+")
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: str) -> ChunkTable:
     """For each distinct chunk, its ids as 32-bit integers."""
@@ -37,13 +42,26 @@ def _encoder(model: str) -> ChunkTable:
 
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return ChunkTable(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    ids = lambda texts: [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    (line,) = ids(["\n"])[0]
+
+    def encode(new: list[str]) -> Iterator[bytes]:
+        # One call for many words: they are written as lines and their ids parted at the line feeds.
+        words = [bool(_WORD.fullmatch(c)) for c in new]
+        lines = ids(["".join([c + "\n" for c in compress(new, words)])])[0]
+        ends = np.flatnonzero(lines == line).tolist()
+        raw = lines.tobytes()
+        of_words = (raw[4 * a: 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))
+        others = (x.tobytes() for x in ids([c for c, word in zip(new, words) if not word]))
+        return (next(of_words if word else others) for word in words)
+
+    return ChunkTable(encode)
 
 
 def write_tokens(docs: DataFrame, path: str, model: str) -> None:
     """Write the ids of every text, each followed by ``END``, in ascending order of doc_id.
 
-    ``model`` is the JSON of a tokenizer. A null text counts as empty. Rows that share a
+    ``model`` is the JSON of a byte-level tokenizer. A null text counts as empty. Rows that share a
     doc_id follow each other; those without one come first. Texts are sorted by ranges, so
     no task sees more than its range, and each writes its pages as it goes.
     """
@@ -51,7 +69,7 @@ def write_tokens(docs: DataFrame, path: str, model: str) -> None:
         encoder, first = _encoder(model), 0
         end = np.array([END], "<u4").tobytes()
         for page, batch in enumerate(slices(batches)):
-            texts = [b"".join(encoder(t or "")) + end for t in batch.column("text").to_pylist()]
+            texts = [b"".join(found) + end for found in encoder(batch.column("text").to_pylist())]
             ids = np.frombuffer(b"".join(texts), "<u4")
             packed = [x.tobytes() for x in simple8b.encode(ids)]
             row = [TaskContext.get().partitionId(), page, first, len(ids), batch.column("doc_id").to_pylist(), [len(t) // 4 for t in texts], *packed]
