@@ -16,11 +16,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
 
-    One job measures rows and bytes over at most ``max_rows + 1`` rows, so the check
-    stays cheap even when the side turns out large. Beyond the bounds the plan falls back
-    to a shuffle join, where adaptive execution splits skewed partitions.
+    One job adds up rows and bytes where they are, so no task gathers the side. Beyond the
+    bounds the plan falls back to a shuffle join, where adaptive execution splits skewed
+    partitions.
     """
-    probe = df.limit(max_rows + 1).agg(
+    probe = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
     ).first()

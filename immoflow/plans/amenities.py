@@ -234,7 +234,7 @@ def _zone_avg(df: DataFrame) -> DataFrame:
 def listing_details_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price beside its FSA mean, with the amenity counts of its FSA."""
     df = load_listings(spark, data_dir).select("url", "fsa", "price")
-    with_avg = df.join(_zone_avg(df), "fsa", "left")
+    with_avg = df.join(broadcast_if_small(_zone_avg(df)), "fsa", "left")
     out = _with_zone_counts(with_avg, amenity_counts_by_fsa(spark, data_dir))
     return out.select("url", "fsa", "price", "zone_avg_price", *COUNT_COLUMNS.values())
 
@@ -262,10 +262,10 @@ def postal_code_matches(spark: SparkSession, data_dir: str, listings: DataFrame
     """Per listing: rows of lines, chargers and parking sharing its exact postal code.
 
     Each amenity table is first reduced to one count per postal code, so the hot postal
-    code of a condo tower costs one lookup per listing instead of a fan-out.
+    code of a condo tower costs one lookup per listing instead of a fan-out. Columns of
+    ``listings`` (by default url and postal_code of the stored ones) are kept.
     """
-    df = listings if listings is not None else load_listings(spark, data_dir)
-    out = df.select("url", "postal_code")
+    out = listings if listings is not None else load_listings(spark, data_dir).select("url", "postal_code")
     for table, name in (("metro_lines", "line_matches"), ("ev_chargers", "charger_matches"), ("snow_parking", "parking_matches")):
         counts = broadcast_if_small(_counts_by_postal_code(spark, data_dir, table, name))
         out = out.join(counts, "postal_code", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
@@ -293,19 +293,16 @@ def fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     The product of ``max(1, matches)`` over lines, stops, chargers and parking exposes the
     postal codes whose fan-out would dominate the fact table.
     """
-    df = load_listings(spark, data_dir)
-    by_pc = postal_code_matches(spark, data_dir, df.select("url", "postal_code"))
+    homes = load_listings(spark, data_dir).select("url", "postal_code", "latitude", "longitude")
     stops = read_table(spark, data_dir, "metro_stops").where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     stop_counts = broadcast_if_small(stops.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("stop_matches")))
-    at = df.select("url", "latitude", "longitude").join(stop_counts, ["latitude", "longitude"], "left").select(
-        "url", F.coalesce(F.col("stop_matches"), F.lit(0)).alias("stop_matches")
-    )
+    matched = postal_code_matches(spark, data_dir, homes).join(stop_counts, ["latitude", "longitude"], "left")
     one = F.lit(1)
     rows = (
-        F.greatest(one, F.col("line_matches")) * F.greatest(one, F.col("stop_matches"))
+        F.greatest(one, F.col("line_matches")) * F.greatest(one, F.coalesce("stop_matches", F.lit(0)))
         * F.greatest(one, F.col("charger_matches")) * F.greatest(one, F.col("parking_matches"))
     )
-    return by_pc.join(at, "url").select("url", "postal_code", rows.cast("long").alias("fact_rows"))
+    return matched.select("url", "postal_code", rows.cast("long").alias("fact_rows"))
 
 
 _NL = f"WITH nl AS ({NORMALIZED_LISTINGS_SQL})"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immoflow.functions.fmt import format_grouped_2, format_plain_2
 from immoflow.operators.histogram import equal_width_histogram, gaussian_density, value_stats
+from immoflow.operators.joins import broadcast_if_small
 from immoflow.operators.ranking import exact_median, ordered_positions
 from immoflow.plans.listings import NORMALIZED_LISTINGS_SQL, load_listings, search
 
@@ -48,10 +49,10 @@ def demand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_zone_price(df: DataFrame, zone_avg: DataFrame) -> DataFrame:
     """Adds ``zone_avg_price``: the FSA mean joined on the (non-null) FSA.
 
-    The zone table has one row per FSA, so the join never multiplies listings; adaptive
-    execution broadcasts it once its real size is known.
+    The zone table has one row per FSA, so the join never multiplies listings, and listings
+    are not shuffled by FSA, where one zone may hold a large share of them.
     """
-    return df.join(zone_avg.withColumnRenamed("avg_price", "zone_avg_price"), "fsa", "left")
+    return df.join(broadcast_if_small(zone_avg.withColumnRenamed("avg_price", "zone_avg_price")), "fsa", "left")
 
 
 def price_vs_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ def test_search_filters_reach_the_scan(spark, sf):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(bedrooms,2)" in plan
 
 
+@pytest.mark.parametrize("job", [market.price_vs_zone, market.search_with_zone_price, amenities.listing_details_view, amenities.fact_fanout])
+def test_zone_and_stop_lookups_leave_listings_in_place(spark, sf, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = plan_text(job(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_radius_join_is_an_equi_join(spark, sf):
     plan = plan_text(proximity.nearby_services(spark, sf))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
