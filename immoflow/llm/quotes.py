@@ -1,9 +1,10 @@
 """Reply-ordered conversations from messages that quote each other.
 
-Quoted lines begin with ``>``, once for each level. A message's quotations are cut into
-passages, each passage is normalised and hashed, and the hashes are joined to the passages
-that messages wrote themselves. The message whose passage is quoted directly is the parent;
-conversations follow from the parents, and their messages keep only their own words.
+Quoted lines begin with ``>``, once for each level. Messages are cut into passages of one
+level; passages, their paragraphs and their lines are normalised and hashed, and the hashes
+of quotations are matched with those of words that messages wrote themselves. The message
+quoted most directly is the parent; conversations follow from the parents, and their
+messages keep only their own words.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ def _depth(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[ \t]", ""))
 
 
+def plain_words(body: Column) -> Column:
+    """The lower-case letters and digits of a passage."""
+    return F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", "")
+
+
 def normal_key(body: Column) -> Column:
     """Digest of a passage without regard to case, white space and punctuation; null if nothing is left."""
-    plain = F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", "")
+    plain = plain_words(body)
     return F.when(plain != "", F.sha2(plain, 256))
 
 
@@ -42,19 +48,43 @@ def split_messages(messages: DataFrame, message: str, text: str, thread: str | N
     return cut.select("message", F.coalesce("thread", F.lit("")).alias("thread"), F.posexplode(runs).alias("part", "run")).select("message", "thread", "part", "run.depth", "run.body")
 
 
+def passage_keys(parts: DataFrame) -> DataFrame:
+    """message, thread, depth, key, size and ``whole`` of every distinct passage, paragraph and line.
+
+    ``whole`` tells that the key stands for a whole passage; ``size`` is its length without
+    white space and punctuation.
+    """
+    pieces = F.array_distinct(F.concat(F.split("body", r"\n\s*\n"), F.split("body", "\n")))
+    body = F.col("p.body")
+    keyed = parts.select("message", "thread", "depth", F.explode(F.concat(
+        F.array(F.struct("body", F.lit(True).alias("whole"))),
+        F.when(F.contains("body", F.lit("\n")), F.transform(pieces, lambda x: F.struct(x.alias("body"), F.lit(False).alias("whole")))).otherwise(F.array()),
+    )).alias("p")).select("message", "thread", "depth", normal_key(body).alias("key"), F.length(plain_words(body)).alias("size"), "p.whole")
+    return keyed.where("key is not null").groupBy("message", "thread", "depth", "key", "size").agg(F.max("whole").alias("whole"))
+
+
 def link_quotes(parts: DataFrame) -> DataFrame:
-    """message -> parent: the earlier message whose own passage it quotes directly.
+    """message -> parent: the earlier message whose own words it quotes.
+
+    The outermost quote level with a known writer decides; deeper ones count where the levels
+    above were written by nobody known. Within a level a whole passage that equals a whole
+    passage comes first, and of several such messages the latest. Otherwise the longest
+    paragraph or line that both sides share decides, so a quotation may be trimmed.
 
-    Of several messages that wrote the same passage the latest before the reply counts; of
-    several quoted messages, the latest. Passages are first reduced to their distinct
-    writers and quoters, and each reply finds its writer by one ordered pass over both, so a
+    Of several messages that wrote the same words the latest before the reply counts. Each
+    reply finds its writer by one ordered pass over distinct writers and quoters, so a
     phrase that very many messages share is never paired up.
     """
-    keyed = parts.where("depth <= 1").select("message", "thread", "depth", normal_key(F.col("body")).alias("key")).where("key is not null").distinct()
     before = Window.partitionBy("thread", "key").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
-    writer = F.max(F.when(F.col("depth") == 0, F.col("message"))).over(before)
-    return (keyed.withColumn("parent", writer).where("depth = 1 and parent is not null")
-            .groupBy("message").agg(F.max("parent").alias("parent")))
+    own = F.col("depth") == 0
+    found = (passage_keys(parts)
+             .withColumn("equal", F.max(F.when(own & F.col("whole"), F.col("message"))).over(before))
+             .withColumn("any", F.max(F.when(own, F.col("message"))).over(before))
+             .where("depth > 0 and any is not null"))
+    full = F.col("whole") & F.col("equal").isNotNull()
+    rank = F.struct((-F.col("depth")).alias("level"), full.alias("full"), F.when(full, 0).otherwise(F.col("size")).alias("size"),
+                    F.when(full, F.col("equal")).otherwise(F.col("any")).alias("parent"))
+    return found.groupBy("message").agg(F.max(rank).alias("best")).select("message", "best.parent")
 
 
 def conversations(messages: DataFrame, message: str = "message_id", text: str = "text", thread: str | None = None) -> DataFrame:
@@ -71,12 +101,14 @@ def conversations(messages: DataFrame, message: str = "message_id", text: str =
     own = F.array_sort(F.collect_list(F.when((F.col("depth") == 0) & (bare != ""), F.struct("part", bare.alias("body")))))
     texts = parts.groupBy("message").agg(F.array_join(F.transform(own, lambda p: p["body"]), "\n").alias("text"))
     links = link_quotes(parts)
-    # Follow parents twice as far in every round, until every message has reached its root.
-    way = stored(texts.select("message").join(links, "message", "left").select(
+    # Follow parents twice as far in every round; messages that have reached their root stay out of later rounds.
+    open_ = stored(texts.select("message").join(links, "message", "left").select(
         "message", "parent", F.coalesce("parent", "message").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")), "quote-way")
-    while True:
-        up = way.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        if way.join(up, "root", "left_semi").isEmpty():
-            break
-        way = stored(way.join(up, "root", "left").select("message", "parent", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "quote-way")
+    way = open_.where("depth = 0")
+    open_ = open_.where("depth > 0")
+    while not open_.isEmpty():
+        up = way.where("depth > 0").unionByName(open_).select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        step = stored(open_.join(up, "root", "left").select("message", "parent", F.coalesce("next", "root").alias("root"), (
+            F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")), "quote-way")
+        way, open_ = way.unionByName(step.where("not moved").drop("moved")), step.where("moved").drop("moved")
     return way.join(texts, "message").select(F.col("root").alias("conversation_id"), "depth", F.col("message").alias("message_id"), F.col("parent").alias("parent_id"), "text")

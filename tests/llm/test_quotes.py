@@ -30,6 +30,19 @@ def test_replies_are_linked_and_quotes_removed(spark):
     assert quotes.conversations(mail.where(F.lit(False))).count() == 0
 
 
+def test_trimmed_quotes_and_deeper_levels(spark):
+    # Made-up mail for this test.
+    long = "Hello,\n\nthe first paragraph has\ntwo lines.\n\nCan you bring the plans?\nAnd the keys?"
+    mail = [
+        (1, long), (2, "Hello,\nsomething else"),
+        (3, "> the first paragraph\n> has two lines.\nI see."), (4, "> Hello,\n> [...]\n> Can you bring the plans?\nYes."),
+        (5, "> And the keys?\nThose too."), (6, "😀"), (7, "> 😀\n> > Those too.\nGreat."), (8, "> words of nobody\n>> I see.\nSo do I."),
+        (9, "> > Those too.\n> Great.\nDone."),
+    ]
+    got = {r.message_id: r.parent_id for r in quotes.conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None, 7: 5, 8: 3, 9: 7}
+
+
 def test_long_chains(spark):
     chain = [(i, f"> message {i - 1}\nmessage {i}" if i else "message 0") for i in range(40)]
     got = quotes.conversations(spark.createDataFrame(chain, "message_id long, text string")).collect()
