@@ -27,7 +27,7 @@ BASE = {
 MORE = {
     "forge": (re.compile(r"\b(?:gh[opsru]_|glpat-)[A-Za-z0-9_-]+"), 24, 0),
     "jwt": (re.compile(r"\beyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 40, 0),
-    "url": (re.compile(r"://[^\s:/@]{1,64}:([^\s:/@]{8,128})@"), 8, 1),
+    "url": (re.compile(r"://[^\s:/@]*:([^\s:/@]{8,})@"), 8, 1),
 }
 KINDS = {**BASE, **MORE}
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
