@@ -7,6 +7,9 @@ notice that stands on a line of its own is such a whole text too.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,28 +35,27 @@ conditions are met:
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
 in the documentation and/or other materials provided with the distribution.'''
 
-# Licence texts and one-line notices as their owners publish them, without copyright lines.
-KNOWN = [
-    ("MIT", "text", f'''MIT License
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+# Short licences without copyright lines, each with the titles it usually bears; the first is its owner's.
+_SHORT = [
+    ("MIT", ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License"], f'''Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
 (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
 publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do
 so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 {_WARRANTY}'''),
-    ("ISC", "text", f'''ISC License
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+    ("ISC", ["ISC License", "The ISC License", "ISC", "ISC License (ISC)", "ISC License (ISCL)", "The ISC License (ISC)"], f'''Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
 that the above copyright notice and this permission notice appear in all copies.
 {_ISC_WARRANTY}'''),
-    ("0BSD", "text", f'''Zero-Clause BSD
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+    ("0BSD", ["Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License", "BSD Zero-Clause License (0BSD)", "BSD 0-Clause License", "0BSD"], f'''Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
 {_ISC_WARRANTY}'''),
-    ("BSD-2-Clause", "text", f"BSD 2-Clause License\n{_BSD_TERMS}\n{_BSD_WARRANTY}"),
-    ("BSD-3-Clause", "text", f'''BSD 3-Clause License
-{_BSD_TERMS}
+    ("BSD-2-Clause", ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "FreeBSD License", "BSD License", "The BSD License"], f"{_BSD_TERMS}\n{_BSD_WARRANTY}"),
+    ("BSD-3-Clause", ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License", "The BSD License"], f'''{_BSD_TERMS}
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
 from this software without specific prior written permission.
 {_BSD_WARRANTY}'''),
+]
+
+_NOTICES = [
     ("MIT", "notice", "Released under the MIT License."),
     ("MIT", "notice", "Licensed under the MIT License."),
     ("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0."),
@@ -67,6 +69,49 @@ from this software without specific prior written permission.
     ("GPL-3.0", "notice", "SPDX-License-Identifier: GPL-3.0"),
 ]
 
+# Where long licences may begin when their title is left out, and end when their appendix is.
+_STARTS = r"(?m)^[ \t]*(?=Everyone is permitted|Preamble|TERMS AND CONDITIONS FOR USE|1\. Definitions|Creative Commons Corporation|CREATIVE COMMONS CORPORATION|Statement of Purpose|CC0 1\.0 Universal|Creative Commons Attribution.* Public License|THE WORK \(AS DEFINED|License$|By exercising)"
+_ENDS = r"(?m)^[ \t]*(?=END OF TERMS AND CONDITIONS|APPENDIX: How|How to Apply|Exhibit [AB] -|EXHIBIT A|=+\s+Creative Commons is not a party|Creative Commons is not a party|Creative Commons Notice)"
+_TITLES = {"Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache License\nVersion 2.0, January 2004"],
+           "GPL-2.0": ["GNU General Public License v2.0", "The GNU General Public License (GPL)\nVersion 2, June 1991"],
+           "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License\nVersion 3"],
+           "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"]}
+# Addresses of the Free Software Foundation over the years; the newest copies name web pages instead.
+_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _short_variants(titles: list[str], body: str) -> list[str]:
+    """The text under each title and under none, also without numbers and in its older wording."""
+    bodies = [body.strip(), re.sub(r"(?m)^\d\. ", "", body.strip()), body.strip().replace("and/or distribute", "and distribute")]
+    return [f"{title}\n{b}" for b in bodies for title in [*titles, ""]]
+
+
+def _long_variants(name: str, body: str) -> list[str]:
+    """The text with its own title, others and none, with and without its appendix, and with older addresses."""
+    starts = [m.start() for m in re.finditer(_STARTS, body) if m.start() < 3000]
+    heads = [body, *(body[a:] for a in starts), *(f"{title}\n{body[starts[0]:]}" for title in _TITLES.get(name, []))]
+    whole = [h[:e] for h in heads for e in [len(h), *(m.start() for m in re.finditer(_ENDS, h) if m.start() > len(h) / 2)]]
+    # A template line for the copyright is gone once it has been filled in.
+    whole += [re.sub(r"(?m)^.*\[yyyy\].*$", "", w) for w in whole]
+    web = [re.sub(_ADDRESS, "https://fsf.org/", re.sub(r"write to the Free Software\s+Foundation, Inc\., " + _ADDRESS, "see https://www.gnu.org/licenses/", w)) for w in whole]
+    return whole + [re.sub(_ADDRESS, a, w) for w in whole for a in _ADDRESSES] + web + [w.replace("Ty Coon", "Moe Ghost") for w in web]
+
+
+def _catalogue() -> list[tuple[str, str, str]]:
+    """license, kind and body of every known text variant and notice; no two bodies have the same words."""
+    texts = [(name, v) for name, titles, body in _SHORT for v in _short_variants(titles, body)]
+    for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+        texts += [(path.stem, v) for v in _long_variants(path.stem, path.read_text(encoding="utf-8"))]
+    rows = {}
+    for name, kind, body in [*((n, "text", v) for n, v in texts), *_NOTICES]:
+        rows.setdefault(" ".join(re.findall(r"[^\W_]+", body.lower())), (name, kind, body))
+    return list(rows.values())
+
+
+# Licence texts in their usual variants, and one-line notices.
+KNOWN = _catalogue()
+
 # Spellings that mean the same in a licence, compared in lower case.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
              "organisation": "organization", "acknowledgement": "acknowledgment",

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from immoflow.llm import licenses
@@ -23,6 +25,21 @@ def test_spelling_case_and_copyright_lines_do_not_matter(spark):
                    (1005, "MIT", ("MIT",)), (1006, None, ()), (1004, None, ())}
 
 
+def test_whole_texts_with_other_titles_and_without_one(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    long = {path.stem: path.read_text() for path in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(long)
+    mit = next(body for name, kind, body in licenses.KNOWN if (name, kind) == ("MIT", "text")).split("\n", 1)[1]
+    apache = long["Apache-2.0"]
+    texts = [*long.items(), ("MIT", mit), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + mit),
+             ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("Apache-2.0", apache[apache.index("TERMS AND"):]),
+             ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")),
+             ("GPL-2.0", long["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+             (None, apache[:9000])]
+    got = {r.doc_id: r.text_license for r in licenses.find_licenses(table(spark, [(i, t) for i, (_, t) in enumerate(texts)])).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_every_row_is_reported_once(spark):
     docs = table(spark, corpus(), "digest")
     assert licenses.find_licenses(docs).count() == docs.count()
