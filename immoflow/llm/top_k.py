@@ -1,10 +1,10 @@
-"""Exact top-k search by inner product, reading sorted lists only in order.
+"""Exact top-k search by inner product, with score bounds from the largest components first.
 
-Every dimension is a list of vectors sorted by their value in it. All lists are read from
-both ends at once, down to a common level. What has been read gives each vector an exact
-part of its score; each value not yet read lies below the level, which bounds the rest. A
-query stops reading once few vectors can still reach its k-th best lower bound. Only the
-scores of those are then completed.
+Vectors are compared in blocks by matrix products; no list is sorted. At each of a few falling
+levels, components below the level are masked out. The product with the rest gives each
+vector an exact part of its score; the masked components lie below the level, which bounds
+what they add. A query stops once few vectors can still reach its k-th best lower bound.
+Only the scores of those are then completed.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ DATA_BLOCK = 8192
 QUERY_BLOCK = 4096
 # Queries whose bounds are held at a time.
 STEP = 256
-# Shares of all list entries left unread at each level; the last level reads everything.
+# Shares of all components masked out at each level; the last level masks none.
 LEVELS = (0.3, 0.1, 0.0)
-# A query stops reading when at most this share of the vectors can still qualify.
+# A query stops when at most this share of the vectors can still qualify.
 FEW = 0.05
 
 
