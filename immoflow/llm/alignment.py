@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immoflow.llm.common import broadcast_below, documents, slices, stored, tokenizer_file
+from immoflow.llm.common import broadcast_below, documents, slices, stored, text_bytes, tokenizer_file
 
-BLOCK_BYTES = 8 * 1024 * 1024
-# Words that one Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+BLOCK_BYTES = 4 * 1024 * 1024
+# Words that one Python worker remembers before it starts afresh, and most new ones at a time.
+REMEMBERED, NEW = 300_000, 20_000
 _CUT = re.compile(r"(?<=\S)(?= )")
 _RUN = re.compile(r"^ |\s ")
 
@@ -66,51 +67,75 @@ class Aligner:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(i): i for i in visible} | {chr(256 + k): i for k, i in enumerate(i for i in range(256) if i not in visible)}
         size = self.a.get_vocab_size()
-        self.bytes_a = [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in map(self.a.id_to_token, range(size))]
-        self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
-                        for i in range(self.b.get_piece_size())]
-        self.length_a, self.length_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
+        bytes_a = [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in map(self.a.id_to_token, range(size))]
+        bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
+                   for i in range(self.b.get_piece_size())]
+        self.bytes_a, self.bytes_b = ((np.frombuffer(b"".join(x), np.uint8), np.array([len(t) for t in x])) for x in (bytes_a, bytes_b))
+        digits = [str(i).encode() for i in range(max(len(bytes_a), len(bytes_b)))]
+        self.n_digits = np.array([len(d) for d in digits])
+        self.digits = np.array([list(d.ljust(self.n_digits[-1])) for d in digits], np.uint8).T.copy()
         self.space = [self.b.piece_to_id("▁")]
         self.clear()
 
     def clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[str | None] = []  # None: the bytes of the tokens are not those of the word
-        self.counts: list[np.ndarray] = []
-        self.links: list[np.ndarray] = []
+        self.groups: list[bytes | None] = []  # None: the bytes of the tokens are not those of the word
+        self.counts = [np.zeros((4, 0), np.int64)]
+        self.links = [np.zeros(0, np.int64)]
 
     def add(self, new: list[str]) -> None:
-        """Align words that are not in the table yet, all together."""
+        """Align words that are not in the table yet, many together."""
+        for at in range(0, len(new), NEW):
+            self._add(new[at: at + NEW])
+
+    def _add(self, new: list[str]) -> None:
         ids_a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)]
         ids_b = [i or self.space for i in self.b.encode(new, num_threads=1)]
-        right = [b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == b" " + w.encode()
-                 for w, x, y in zip(new, ids_a, ids_b)]
-        n_a, n_b = (np.array([len(i) if r else 0 for i, r in zip(ids, right)], np.int64) for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.array([i for x, r in zip(ids, right) if r for i in x], np.int64) for ids in (ids_a, ids_b))
-        ends_a, ends_b = np.cumsum(self.length_a[flat_a]), np.cumsum(self.length_b[flat_b])
+        text = np.frombuffer((" " + " ".join(new)).encode(), np.uint8)
+        size = np.diff(text_bytes(pa.array(new, pa.string()))[1]) + 1
+        right = np.ones(len(new), bool)
+        sides = []
+        for ids, table in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            n = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum()))
+            right &= _spell(flat, n, table, text, size)
+            sides.append((n, flat))
+        (n_a, a), (n_b, b) = ((np.where(right, n, 0), flat[np.repeat(right, n)]) for n, flat in sides)
+        ends_a, ends_b = np.cumsum(self.bytes_a[1][a]), np.cumsum(self.bytes_b[1][b])
         last_a, last_b = group_ends(ends_a, ends_b)
         # Two tokens overlap in just one of the stretches between neighbouring ends.
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)[: len(ends)]]
         link_a, link_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         word = np.repeat(np.arange(len(new)), n_b)
-        n_links = np.bincount(word[link_b], minlength=len(new)) if len(word) else np.zeros(len(new), np.int64)
-        closing = last_b == np.arange(len(last_b))
-        n_groups = np.bincount(word[closing], minlength=len(new))
-        self.links.append(flat_a[link_a] << 32 | flat_b[link_b])
-        self.counts.append(np.stack([n_a, n_b, n_groups, n_links]))
-        # Text of the groups, from the ends of each in both sequences.
-        stop_b = np.flatnonzero(closing) + 1
-        stop_a = np.searchsorted(last_a, stop_b - 1, "right")
-        text_a, text_b = [str(i) for i in flat_a.tolist()], [str(i) for i in flat_b.tolist()]
-        parts, a, b = [], 0, 0
-        for c, d in zip(stop_a.tolist(), stop_b.tolist()):
-            parts.append(f"{','.join(text_a[a:c])}|{','.join(text_b[b:d])}")
-            a, b = c, d
-        at = 0
-        for i, (w, r, n) in enumerate(zip(new, right, n_groups.tolist())):
+        count = lambda of: np.bincount(word[of], minlength=len(new))
+        closing = last_b == np.arange(len(b))
+        self.links.append(a[link_a] << 32 | b[link_b])
+        self.counts.append(np.stack([n_a, n_b, count(closing), count(link_b)]))
+        written, stops = self._written(a, b, last_a, closing)
+        stop = np.concatenate(([0], stops))[np.cumsum(n_a + n_b)].tolist()
+        for w, r, start, end in zip(new, right.tolist(), [0, *stop], stop):
             self.number[w] = len(self.groups)
-            self.groups.append(";".join(parts[at: at + n]) if r else None)
-            at += n
+            self.groups.append(written[start: end - 1] if r else None)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, closing: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All groups as text, ``a1,a2|b1;`` and so on, and where each id of it ends."""
+        last_of_a = np.append(last_a[1:] != last_a[:-1], True)[: len(a)]
+        group_b = np.cumsum(closing) - closing
+        # A group's ids of A follow all B ids before the group; its B ids follow its own of A.
+        places = np.concatenate([np.arange(len(a)) + np.concatenate(([0], np.flatnonzero(closing) + 1))[np.cumsum(last_of_a) - last_of_a],
+                                 np.arange(len(b)) + (np.flatnonzero(last_of_a) + 1)[group_b]]) if len(a) else np.zeros(0, np.int64)
+        ids, marks = np.zeros(len(places), np.int64), np.zeros(len(places), np.uint8)
+        ids[places] = np.concatenate([a, b])
+        marks[places] = np.concatenate([np.where(last_of_a, ord("|"), ord(",")), np.where(closing, ord(";"), ord(","))])
+        length = self.n_digits[ids] + 1
+        stops = np.cumsum(length)
+        out = np.zeros(int(length.sum()), np.uint8)
+        out[stops - 1] = marks
+        for k, digit in enumerate(self.digits):
+            has = np.flatnonzero(length > k + 1)
+            out[(stops - length)[has] + k] = digit[ids[has]]
+        return out.tobytes(), stops
 
     def table(self) -> tuple[np.ndarray, np.ndarray]:
         """Token, group and link counts of every word, and the links of all words in order."""
@@ -123,6 +148,19 @@ def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_model, piece_model)
 
 
+def _spell(ids: np.ndarray, n: np.ndarray, table: tuple[np.ndarray, np.ndarray], text: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the bytes of each word's ids are those of the word in ``text``."""
+    letters, length = table
+    total = _sums(length[ids], n)
+    same = total == size
+    ids = ids[np.repeat(same, n)]
+    spelt = letters[_runs((np.cumsum(length) - length)[ids], length[ids])]
+    wrong = np.zeros(int(total[same].sum()), np.int64)
+    wrong[:] = spelt != text[np.repeat(same, size)]
+    same[same] = _sums(wrong, size[same]) == 0
+    return same
+
+
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of several runs, one run after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
@@ -151,7 +189,7 @@ def _block(aligner: Aligner, batch: pa.RecordBatch, number: int) -> pa.RecordBat
     for i, part in enumerate(parts):
         numbers = parts[i] = list(map(aligner.number.__getitem__, part))
         try:
-            digests.append(hashlib.sha256(";".join(map(aligner.groups.__getitem__, numbers)).encode()).hexdigest() if part else "")
+            digests.append(hashlib.sha256(b";".join(map(aligner.groups.__getitem__, numbers))).hexdigest() if part else "")
         except TypeError:  # the bytes of some word are lost
             parts[i] = []
             digests.append("")
