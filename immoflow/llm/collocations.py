@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from immoflow.llm.common import broadcast_below, documents, slices, stored
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 _SPACE, _BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
 _KIND = np.array([1 if c in _SPACE else 2 if c in _BREAK else 0 for c in range(256)], np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,7 +46,7 @@ def word_sequence(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.nda
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A block's number and the places of its entries after it are unique in the table.
+    # Added to a block's number, the places of its groups of any length are unique among all groups as long.
     block = TaskContext.get().partitionId() << 40
     for batch in slices(batches, size=BLOCK_BYTES):
         langs = batch.column("lang").fill_null("und").to_numpy(zero_copy_only=False)
@@ -58,7 +58,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                      pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([sequence.tobytes()])],
                     ["block", "lang", "n", "words", "counts", "sequence"])
-                block += len(words)
+                block += len(sequence)
 
 
 def _adjacent(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +69,6 @@ def _adjacent(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of neighbouring groups in every block, with their counts."""
-    block = TaskContext.get().partitionId() << 40
     for batch in batches:
         for row in range(batch.num_rows):
             groups = np.frombuffer(batch.column("groups")[row].as_py(), np.int64)
@@ -79,16 +78,16 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = slice(a, a + 100_000)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own[part]), pa.array(np.arange(len(pairs), dtype=np.int32)[part]), pa.array(counts[part]),
-                     pa.array(groups[(pairs[part] >> 32) - 1]), pa.array(groups[(pairs[part] & 0xFFFFFFFF) - 1]),
-                     pa.array(block + np.arange(len(pairs))[part])], ["block", "place", "count", "a", "b", "id"])
-            block += len(pairs)
+                     pa.array(groups[(pairs[part] >> 32) - 1]), pa.array(groups[(pairs[part] & 0xFFFFFFFF) - 1])],
+                    ["block", "place", "count", "a", "b"])
 
 
 def _frequent(entries: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Entries of groups with at least ``least`` occurrences; ``group`` is the smallest id of an entry."""
+    """Entries of groups with at least ``least`` occurrences; ``group`` is the smallest id that an entry has."""
     same = Window.partitionBy(*key)
-    return (entries.withColumn("f", F.sum("count").over(same)).withColumn("group", F.min("id").over(same))
-            .where(F.col("f") >= least).drop("count"))
+    entry = F.col("block") + F.col("place")
+    return (entries.withColumn("f", F.sum("count").over(same)).withColumn("group", F.min(entry).over(same))
+            .where(F.col("f") >= least).withColumn("id", entry).drop("count"))
 
 
 def _narrowed(relation: DataFrame, frequent: DataFrame, pairs: bool) -> DataFrame:
@@ -128,14 +127,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     relation = stored(docs.select("lang", "text").mapInArrow(
         _word_blocks, "block long, lang string, n long, words array<string>, counts array<long>, sequence binary"), "phrases-blocks")
     entries = relation.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "e")).select(
-        "block", "place", "lang", F.col("e.words").alias("phrase"), F.col("e.counts").alias("count"), (F.col("block") + F.col("place")).alias("id"))
+        "block", "place", "lang", F.col("e.words").alias("phrase"), F.col("e.counts").alias("count"))
     frequent = stored(_frequent(entries, ["lang", "phrase"], least), "phrases-1")
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.lit(None).cast("long")
     found = [frequent.where("id = group").select("id", "lang", "phrase", F.lit(1).alias("words"), "f", none.alias("a"), none.alias("b"))]
     for size in range(2, longest + 1):
         relation = stored(_narrowed(relation, frequent, size > 2), f"phrases-relation-{size - 1}")
-        entries = relation.mapInArrow(_pairs, "block long, place int, count long, a long, b long, id long")
+        entries = relation.mapInArrow(_pairs, "block long, place int, count long, a long, b long")
         frequent = stored(_frequent(entries, ["a", "b"], least), f"phrases-{size}")
         shorter = found[-1]
         last = shorter.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
