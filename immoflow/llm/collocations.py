@@ -45,6 +45,14 @@ def word_sequence(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.nda
     return found.dictionary.cast(pa.string()), np.bincount(number, minlength=len(found.dictionary)), sequence
 
 
+def _packed(sequence: np.ndarray) -> bytes:
+    return len(sequence).to_bytes(8, "little") + pa.compress(sequence.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], 4 * int.from_bytes(packed[:8], "little"), "zstd"), np.int32)
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Added to a block's number, the places of its groups of any length are unique among all groups as long.
     block = TaskContext.get().partitionId() << 40
@@ -56,7 +64,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([lang]), pa.array([int(counts.sum())]),
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-                     pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([sequence.tobytes()])],
+                     pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([_packed(sequence)])],
                     ["block", "lang", "n", "words", "counts", "sequence"])
                 block += len(sequence)
 
@@ -72,7 +80,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             groups = np.frombuffer(batch.column("groups")[row].as_py(), np.int64)
-            pairs, counts = np.unique(_adjacent(np.frombuffer(batch.column("sequence")[row].as_py(), np.int32))[1], return_counts=True)
+            pairs, counts = np.unique(_adjacent(_unpacked(batch.column("sequence")[row].as_py()))[1], return_counts=True)
             own = np.full(len(pairs), batch.column("block")[row].as_py())
             for a in range(0, len(pairs), 100_000):
                 part = slice(a, a + 100_000)
@@ -83,11 +91,14 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(entries: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Entries of groups with at least ``least`` occurrences; ``group`` is the smallest id that an entry has."""
+    """Entries of groups with at least ``least`` occurrences: block, place and ``group``, the smallest id of an entry.
+
+    ``new`` holds the group's key and its frequency, in that entry only.
+    """
     same = Window.partitionBy(*key)
     entry = F.col("block") + F.col("place")
-    return (entries.withColumn("f", F.sum("count").over(same)).withColumn("group", F.min(entry).over(same))
-            .where(F.col("f") >= least).withColumn("id", entry).drop("count"))
+    counted = entries.withColumn("f", F.sum("count").over(same)).withColumn("group", F.min(entry).over(same)).where(F.col("f") >= least)
+    return counted.select("block", "place", "group", F.when(entry == F.col("group"), F.struct(*key, "f")).alias("new"))
 
 
 def _narrowed(relation: DataFrame, frequent: DataFrame, pairs: bool) -> DataFrame:
@@ -95,7 +106,7 @@ def _narrowed(relation: DataFrame, frequent: DataFrame, pairs: bool) -> DataFram
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                sequence = np.frombuffer(batch.column("sequence")[row].as_py(), np.int32)
+                sequence = _unpacked(batch.column("sequence")[row].as_py())
                 kept = batch.column("kept")[row].values
                 places, groups = kept.field("place").to_numpy(), kept.field("group").to_numpy()
                 if pairs:
@@ -109,7 +120,7 @@ def _narrowed(relation: DataFrame, frequent: DataFrame, pairs: bool) -> DataFram
                     new = np.zeros(max(int(sequence.max()), int(places.max()) + 1) + 1, np.int32)
                     new[places + 1] = np.arange(1, len(places) + 1)
                     sequence = new[sequence]
-                yield pa.RecordBatch.from_arrays([batch.column("block").slice(row, 1), pa.array([groups.tobytes()]), pa.array([sequence.tobytes()])],
+                yield pa.RecordBatch.from_arrays([batch.column("block").slice(row, 1), pa.array([groups.tobytes()]), pa.array([_packed(sequence)])],
                                                  ["block", "groups", "sequence"])
 
     # A block's list is no longer than its texts.
@@ -131,14 +142,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     frequent = stored(_frequent(entries, ["lang", "phrase"], least), "phrases-1")
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.lit(None).cast("long")
-    found = [frequent.where("id = group").select("id", "lang", "phrase", F.lit(1).alias("words"), "f", none.alias("a"), none.alias("b"))]
+    found = [frequent.where("new is not null").select(F.col("group").alias("id"), "new.lang", "new.phrase", F.lit(1).alias("words"), "new.f", none.alias("a"), none.alias("b"))]
     for size in range(2, longest + 1):
         relation = stored(_narrowed(relation, frequent, size > 2), f"phrases-relation-{size - 1}")
         entries = relation.mapInArrow(_pairs, "block long, place int, count long, a long, b long")
         frequent = stored(_frequent(entries, ["a", "b"], least), f"phrases-{size}")
         shorter = found[-1]
         last = shorter.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
-        found.append(stored(frequent.where("id = group").select("id", "a", "b", "f")
+        found.append(stored(frequent.where("new is not null").select(F.col("group").alias("id"), "new.*")
                             .join(shorter.select(F.col("id").alias("a"), "lang", "phrase"), "a").join(last, "b")
                             .select("id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.lit(size).alias("words"), "f", "a", "b"), f"phrases-found-{size}"))
     return stored(reduce(DataFrame.unionByName, found), "phrases"), totals
