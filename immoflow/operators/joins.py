@@ -12,20 +12,23 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` may be broadcast. One job adds up rows and bytes where they are."""
+    probe = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
+    ).first()
+    return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
 
-    One job adds up rows and bytes where they are, so no task gathers the side. Beyond the
-    bounds the plan falls back to a shuffle join, where adaptive execution splits skewed
-    partitions.
+    Beyond the bounds the plan falls back to a shuffle join, where adaptive execution splits
+    skewed partitions.
     """
-    probe = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))).alias("b"),
-    ).first()
-    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

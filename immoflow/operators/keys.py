@@ -16,6 +16,12 @@ def surrogate_ids(after: int) -> Column:
     return F.lit(int(after) + 1) + F.monotonically_increasing_id()
 
 
+def highest(df: DataFrame, column: str, default: int) -> int:
+    """The greatest value of an id column, ``default`` for a table without rows."""
+    found = df.agg(F.max(column)).first()[0]
+    return default if found is None else int(found)
+
+
 def key_violations(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Null and duplicate primary keys of one table.
 

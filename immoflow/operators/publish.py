@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("tables", T.StringType()),
         T.StructField("published_at", T.StringType()),
+        T.StructField("last_ids", T.StringType()),
     ]
 )
 
@@ -58,7 +60,8 @@ class VersionedStore:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
             raise
-        return [{"batch_id": r["batch_id"], "seq": r["seq"], "tables": json.loads(r["tables"])} for r in rows]
+        return [{"batch_id": r["batch_id"], "seq": r["seq"], "tables": json.loads(r["tables"]),
+                 "last_ids": json.loads(r["last_ids"] or "{}")} for r in rows]
 
     def is_published(self, batch_id: str) -> bool:
         return any(m["batch_id"] == batch_id for m in self.markers())
@@ -77,13 +80,18 @@ class VersionedStore:
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
         return path
 
-    def publish(self, batch_id: str, tables: dict[str, str]) -> None:
-        """Append the marker that makes the written versions visible."""
+    def publish(self, batch_id: str, tables: dict[str, str], last_ids: dict[str, int] | None = None) -> None:
+        """Append the marker that makes the written versions visible.
+
+        ``last_ids`` records the highest id given out for each kind of key, so that later
+        batches continue after it without reading earlier tables.
+        """
         self.refresh_markers()
         seq = len(self.markers()) + 1
-        row = (batch_id, seq, json.dumps(tables, sort_keys=True), dt.datetime.now(dt.timezone.utc).isoformat())
+        row = (batch_id, seq, json.dumps(tables, sort_keys=True), dt.datetime.now(dt.timezone.utc).isoformat(),
+               json.dumps(last_ids or {}, sort_keys=True))
         self.spark.createDataFrame([row], MARKER_SCHEMA).coalesce(1).write.mode("append").json(self.marker_path)
-        self._markers = self._markers + [{"batch_id": batch_id, "seq": seq, "tables": dict(tables)}]
+        self._markers = self._markers + [{"batch_id": batch_id, "seq": seq, "tables": dict(tables), "last_ids": dict(last_ids or {})}]
 
     def current_path(self, name: str) -> str | None:
         for m in reversed(self.markers()):
@@ -117,6 +125,21 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(*paths)
 
+    def last_id(self, key: str) -> int:
+        """The highest id of this kind that any published batch gave out, 0 at first."""
+        return max((m["last_ids"].get(key, 0) for m in self.markers()), default=0)
+
+    def log(self, base: str, additions: str) -> DataFrame | None:
+        """An append-only table: the latest version of ``base`` and all ``additions`` published since."""
+        paths: list[str] = []
+        for m in self.markers():
+            if base in m["tables"]:
+                paths = [m["tables"][base]]
+            if additions in m["tables"]:
+                paths.append(m["tables"][additions])
+        parts = [self.spark.read.parquet(p) for p in paths]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def max_value(self, name: str, column: str, default: int = 0) -> int:
         df = self.all_versions(name)
         if df is None:

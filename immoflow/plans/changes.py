@@ -10,12 +10,14 @@ version and published together.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immoflow.functions.fmt import ntz_literal
-from immoflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from immoflow.operators.joins import broadcast_if_small, is_small
+from immoflow.operators.keys import highest
 from immoflow.operators.publish import VersionedStore
 from immoflow.plans import crawl
 from immoflow.plans.geocode import flatten, pending_lookups
@@ -29,11 +31,12 @@ MONEY = "decimal(18,2)"
 
 
 def crawl_batch_ts(pages: DataFrame) -> dt.datetime:
-    """Midnight after the day a crawl's first result page was fetched: its default batch timestamp."""
+    """A crawl's default batch timestamp: midnight after the day its last pages may arrive, one
+    day after its first result page."""
     first = pages.where(F.col("kind") == "search").agg(F.min("fetched_at")).first()[0]
     if first is None:
         raise ValueError("the crawl holds no result page; pass a batch timestamp")
-    return dt.datetime.combine(first.date() + dt.timedelta(days=1), dt.time())
+    return dt.datetime.combine(first.date() + dt.timedelta(days=2), dt.time())
 
 
 def source_of(url_col) -> F.Column:
@@ -90,7 +93,7 @@ class CrawlInputs:
         self.diff = diff(self.cards, stored, by_presence).checkpoint(eager=True)
         wanted = self.diff.where(F.col("action") == "new").select("url").distinct()
         detail_pages = pages.where(F.col("kind") == "detail")
-        few = wanted.count() <= BROADCAST_MAX_ROWS
+        few = is_small(wanted)
         if few:
             detail_pages = detail_pages.join(F.broadcast(wanted), "url", "left_semi")
         detail_rows = crawl.detail_page_rows(detail_pages)
@@ -235,6 +238,7 @@ def run_refresh(
     batch_ts: dt.datetime | None = None,
     batch_id: str | None = None,
     by_presence: bool = False,
+    more: Callable[[VersionedStore, dict[str, str]], tuple[dict[str, str], dict[str, int]]] | None = None,
 ) -> VersionedStore:
     """Apply one archived crawl (``pages`` and ``replies``) to the current state in
     ``store_root`` and publish the result.
@@ -242,6 +246,8 @@ def run_refresh(
     The starting state is the latest published ``state`` of the store, or ``listings`` for
     a new store. A batch already published is skipped, so a restart never appends history
     twice. Without ``batch_ts`` the batch is dated by its crawl. ``by_presence`` classifies changes by presence (see ``diff``).
+    ``more`` may write further tables from the written ones; it returns their paths and the
+    highest ids it gave out, and they are published with the rest.
     """
     store = VersionedStore(spark, store_root)
     batch_ts = batch_ts or crawl_batch_ts(pages)
@@ -253,32 +259,33 @@ def run_refresh(
     inputs = CrawlInputs(pages, replies, stored, by_presence)
     changes = inputs.changes()
     applied = inputs.applied_changes().checkpoint(eager=True)
-    new_rows = inputs.new_rows(applied)
-    full_new = inputs.new_rows(applied, only_absent=False)
-    # History rows continue the listing dimension's ids when the warehouse shares this store.
-    dim = store.current("dim_listings")
-    dim_max = dim.agg(F.max("dw_id")).first()[0] if dim is not None else None
-    base_id = max(store.max_value("history", "dw_id", 0), int(dim_max or 0))
+    new_rows = inputs.new_rows(applied, only_absent=False).checkpoint(eager=True)
+    # History rows continue the ids of the listing dimension, which may share this store.
+    history = store.write("history", history_rows(applied, new_rows, batch_ts, store.last_id("dw_id")), batch_id)
+    last_ids = {"dw_id": highest(spark.read.parquet(history), "dw_id", store.last_id("dw_id"))}
     tables = {
         "state": store.write("state", next_state(stored, applied, new_rows), batch_id),
-        "history": store.write("history", history_rows(applied, full_new, batch_ts, base_id), batch_id),
+        "history": history,
         "changes": store.write("changes", changes, batch_id),
         "pending_detail_fetches": store.write("pending_detail_fetches", inputs.pending_detail_fetches(changes), batch_id),
         "pending_geocodes": store.write("pending_geocodes", inputs.pending_geocodes(changes), batch_id),
         "cards_without_url": store.write("cards_without_url", inputs.cards_without_url, batch_id),
     }
-    store.publish(batch_id, tables)
+    if more:
+        further, ids = more(store, tables)
+        tables, last_ids = tables | further, last_ids | ids
+    store.publish(batch_id, tables, last_ids)
     return store
 
 
 def run_refresh_from_dir(spark: SparkSession, data_dir: str, store_root: str,
-                         batch_ts: dt.datetime | None = None, batch_id: str | None = None) -> VersionedStore:
+                         batch_ts: dt.datetime | None = None, batch_id: str | None = None, more=None) -> VersionedStore:
     return run_refresh(
         spark, store_root,
         read_table(spark, data_dir, "web_pages"),
         read_table(spark, data_dir, "geocode_replies"),
         read_table(spark, data_dir, "listings"),
-        batch_ts, batch_id,
+        batch_ts, batch_id, more=more,
     )
 
 
