@@ -18,13 +18,12 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, reduced_latitude, with_geodesic_km
 from immoflow.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, spread
+from immoflow.operators.neighbours import nearest
 
-# Longest geodesic on the WGS-84 ellipsoid is about 20,004 km (pole to pole); any radius
-# at or above this bound covers every pair.
-MAX_DISTANCE_KM = 20_040.0
 CELL_MARGIN = 1.1
 
 
@@ -107,47 +106,29 @@ def nearest_distance(
     points: DataFrame,
     targets: DataFrame,
     key: str,
-    start_radius_km: float,
     lat: str = "latitude",
     lon: str = "longitude",
     first_pairs: DataFrame | None = None,
     group: str | None = None,
 ) -> DataFrame:
     """``(key, [group,] nearest_km)``: distance from each located point to its nearest target
-    (of each ``group`` of targets, e.g. each service type).
+    (of each ``group`` of targets, e.g. each of a few service types).
 
-    Search rings grow fourfold from ``start_radius_km``: a point whose ring holds a target
-    of a group has its nearest one of that group inside the ring; only points with a group
-    still unresolved go on to the next ring, and they are checkpointed. The last ring covers
-    the whole ellipsoid, so every point is resolved for every group that has a target.
-    ``first_pairs`` may carry the pairs of the first ring when they are already computed.
+    ``first_pairs`` may carry all pairs within some radius when they are already computed: the
+    nearest of them is the nearest of all, and only points without one are searched for.
     """
-    gcols = [group] if group else []
-    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
-    tgs = targets.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).select(*gcols, "t_lat", "t_lon")
-    stats = measure_targets(tgs)
-    n_groups = (tgs.select(*gcols).distinct().count() if gcols else 1) if stats[1] else 0
-    if n_groups == 0:
-        empty = [F.lit(None).cast("string").alias(group)] if group else []
-        return pts.where(F.lit(False)).select(key, *empty, F.lit(None).cast("double").alias("nearest_km"))
-    radius = float(start_radius_km)
+    g = group or "_g"
+    tgs = targets.select(F.col(group) if group else F.lit(0).alias(g), F.col("t_lat").alias("latitude"), F.col("t_lon").alias("longitude"))
+    groups = [r[0] for r in tgs.where("latitude is not null and longitude is not null").select(g).distinct().collect()]
+    kind = tgs.schema[g].dataType
+    wanted = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        key, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"), F.explode(F.array(*map(F.lit, groups)).cast(T.ArrayType(kind))).alias(g))
     found = None
-    remaining = pts
-    while True:
-        pairs = (
-            first_pairs if (first_pairs is not None and found is None)
-            else within_radius(remaining, tgs, radius, lat, lon, target_stats=stats)
-        )
-        best = pairs.groupBy(key, *gcols).agg(F.min("distance_km").alias("nearest_km"))
-        if found is not None:
-            best = best.join(found.select(key, *gcols), [key, *gcols], "left_anti")
-        best = best.checkpoint(eager=True)
-        found = best if found is None else found.unionByName(best)
-        if radius >= MAX_DISTANCE_KM:
-            break
-        done = found.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n_groups)
-        remaining = pts.join(done.select(key), key, "left_anti").checkpoint(eager=True)
-        if remaining.limit(1).count() == 0:
-            break
-        radius = min(radius * 4.0, MAX_DISTANCE_KM)
-    return found
+    if first_pairs is not None:
+        found = first_pairs.groupBy(key, *([group] if group else [F.lit(0).alias(g)])).agg(F.min("distance_km").alias("nearest_km"))
+        wanted = wanted.join(found, [key, g], "left_anti").checkpoint(eager=True)
+    if first_pairs is None or not wanted.isEmpty():
+        near = nearest(wanted, tgs.withColumn("_t", F.lit(0)), 1, g, "_t")
+        far = wanted.join(near, [g, "latitude", "longitude"]).select(key, g, F.col("found")[0]["distance_km"].alias("nearest_km"))
+        found = far if found is None else found.unionByName(far)
+    return found.select(key, *([group] if group else []), "nearest_km")

@@ -56,7 +56,7 @@ def test_nearest_distance_reaches_far_points(spark):
     tgs = [("a", 45.51, -73.61), ("b", 48.85, 2.35)]
     p_df = spark.createDataFrame(pts, "key string, latitude double, longitude double")
     t_df = spark.createDataFrame(tgs, "tkey string, t_lat double, t_lon double")
-    got = {r.key: r.nearest_km for r in nearest_distance(p_df, t_df, "key", 5.0).collect()}
+    got = {r.key: r.nearest_km for r in nearest_distance(p_df, t_df, "key").collect()}
     assert set(got) == {"near", "far"}
     for k, la, lo in pts[:2]:
         assert got[k] == pytest.approx(min(geodesic_km_py(la, lo, t, u) for _, t, u in tgs), rel=1e-12)
@@ -108,7 +108,7 @@ def test_nearest_distance_per_group(spark):
     tgs = [("x", 45.51, -73.61), ("x", 48.85, 2.35), ("y", 45.9, -73.9), ("y", -33.8, 151.0)]
     p_df = spark.createDataFrame(pts, "key string, latitude double, longitude double")
     t_df = spark.createDataFrame(tgs, "g string, t_lat double, t_lon double")
-    got = {(r.key, r.g): r.nearest_km for r in nearest_distance(p_df, t_df, "key", 5.0, group="g").collect()}
+    got = {(r.key, r.g): r.nearest_km for r in nearest_distance(p_df, t_df, "key", group="g").collect()}
     assert len(got) == 4
     for k, la, lo in pts:
         for g in ("x", "y"):
