@@ -142,22 +142,41 @@ def _candidates(keys: DataFrame) -> DataFrame:
     return shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
 
 
-def _links(clustered: DataFrame) -> DataFrame:
+def _near_pivot(members: DataFrame) -> DataFrame:
+    """Every document compared with one pivot of its cluster: cluster, node, pivot, n (its shingles) and near.
+
+    Texts are joined, not their sets: they compress, and a set is made where it is used.
+    """
+    pivots = members.groupBy("cluster").agg(F.min(F.struct(F.xxhash64("node").alias("o"), "node")).alias("p")).select("cluster", F.col("p.node").alias("pivot"))
+    pivots = pivots.join(members.select(F.col("node").alias("pivot"), F.col("text").alias("other")), "pivot")
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, last, sizes, near = _sets(batch), None, [], []
+        pivots = batch.column("pivot").to_pylist()
+        for i, (a, pivot) in enumerate(zip(own, pivots)):
+            if pivot != last:  # rows of a cluster follow each other
+                last, (b,) = pivot, shingle_sets(*text_bytes(batch.column("other").slice(i, 1)), SHINGLE)
+            place = np.minimum(np.searchsorted(b, a), len(b) - 1)
+            shared = int((b[place] == a).sum())
+            sizes.append(len(a))
+            near.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
+        return pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("cluster", "node", "pivot")], pa.array(sizes, pa.int64()), pa.array(near, pa.bool_())],
+                                          ["cluster", "node", "pivot", "n", "near"])
+
+    return map_slices(members.join(pivots, "cluster"), compare, "cluster long, node long, pivot long, n long, near boolean")
+
+
+def _links(members: DataFrame) -> DataFrame:
     """Edges a, b that connect all documents of a cluster which similar pairs connect.
 
-    ``clustered`` has cluster, node and shingles. First every document is compared with one
+    ``members`` has cluster, node and text. First every document is compared with one
     pivot of its cluster; those that are similar to it need no comparison among themselves.
     The others are compared with all, in blocks of bounded size. A block pair returns at
     most one edge for a document.
     """
-    pivots = clustered.groupBy("cluster").agg(F.min(F.struct(F.xxhash64("node").alias("o"), "node")).alias("p")).select("cluster", F.col("p.node").alias("pivot"))
-    pivots = pivots.join(clustered.select(F.col("node").alias("pivot"), F.col("shingles").alias("other")), "pivot")
-    shared = F.size(F.array_intersect("shingles", "other"))
-    compared = clustered.join(pivots, "cluster").withColumn("shared", shared).select(
-        "cluster", "node", "pivot", "shingles", (100 * F.col("shared") >= PERCENT * (F.size("shingles") + F.size("other") - F.col("shared"))).alias("near"))
-    compared = stored(compared, "copies-compared")
-
-    width = lambda which: F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.size("shingles"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
+    compared = stored(_near_pivot(members), "copies-compared")
+
+    width = lambda which: F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
     blocks = compared.groupBy("cluster").agg(width(~F.col("near")).alias("far_blocks"), width(F.col("near")).alias("near_blocks"), width(F.lit(True)).alias("all")).where("far_blocks > 0")
     blocks = broadcast_below(stored(blocks, "copies-blocks"), 24)
     # A cluster that fits one block is one group.
@@ -165,6 +184,15 @@ def _links(clustered: DataFrame) -> DataFrame:
     dealt = compared.join(blocks, "cluster").withColumn("near_blocks", near_blocks).withColumn(
         "own", F.when(~F.col("near") | (F.col("near_blocks") == 0), F.pmod(F.xxhash64("node"), F.col("far_blocks")))
         .otherwise(F.col("far_blocks") + F.pmod(F.xxhash64("node"), F.greatest("near_blocks", F.lit(1)))).cast("int"))
+    dealt = dealt.select("node", "own", "far_blocks", "near_blocks")
+    wide = members.join(broadcast_below(stored(dealt, "copies-dealt"), 32), "node")
+
+    def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kept = ["cluster", "node", "own", "far_blocks", "near_blocks"]
+        return pa.RecordBatch.from_arrays([*map(batch.column, kept), _lists(_sets(batch))], [*kept, "shingles"])
+
+    dealt = map_slices(wide.select("cluster", "node", "own", F.col("far_blocks").cast("int"), F.col("near_blocks").cast("int"), "text"), shingled,
+                       "cluster long, node long, own int, far_blocks int, near_blocks int, shingles array<long>")
     partners = F.when(F.col("own") < F.col("far_blocks"), F.col("far_blocks") + F.col("near_blocks")).otherwise(F.col("far_blocks"))
     paired = dealt.select("cluster", "node", "shingles", "own", F.explode(F.sequence(F.lit(0), partners - 1)).alias("with")).select(
         "cluster", "node", "shingles", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
@@ -218,12 +246,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     keys = _keys(nodes, frequent_shingles(docs))
     clusters = stored(components(_candidates(keys)).select("node", F.col("root").alias("cluster")), "copies-clusters")
 
-    def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("doc_id"), _lists(_sets(batch))], ["cluster", "node", "shingles"])
-
-    members = docs.join(broadcast_below(clusters.withColumnRenamed("node", "doc_id"), 32), "doc_id").select("cluster", "doc_id", "text")
-    clustered = stored(map_slices(members, shingled, "cluster long, node long, shingles array<long>").dropDuplicates(["node"]), "copies-sets")
-    roots = stored(components(_links(clustered)), "copies-roots")
+    members = docs.join(broadcast_below(clusters.withColumnRenamed("node", "doc_id"), 32), "doc_id").select("cluster", F.col("doc_id").alias("node"), "text")
+    members = stored(members.dropDuplicates(["node"]), "copies-members")
+    roots = stored(components(_links(members)), "copies-roots")
     named = equal.join(broadcast_below(roots, 32), "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
     return sets.join(broadcast_below(named, 48), "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
