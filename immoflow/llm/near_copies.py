@@ -185,20 +185,13 @@ def _links(members: DataFrame) -> DataFrame:
         "own", F.when(~F.col("near") | (F.col("near_blocks") == 0), F.pmod(F.xxhash64("node"), F.col("far_blocks")))
         .otherwise(F.col("far_blocks") + F.pmod(F.xxhash64("node"), F.greatest("near_blocks", F.lit(1)))).cast("int"))
     dealt = dealt.select("node", "own", "far_blocks", "near_blocks")
-    wide = members.join(broadcast_below(stored(dealt, "copies-dealt"), 32), "node")
-
-    def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
-        kept = ["cluster", "node", "own", "far_blocks", "near_blocks"]
-        return pa.RecordBatch.from_arrays([*map(batch.column, kept), _lists(_sets(batch))], [*kept, "shingles"])
-
-    dealt = map_slices(wide.select("cluster", "node", "own", F.col("far_blocks").cast("int"), F.col("near_blocks").cast("int"), "text"), shingled,
-                       "cluster long, node long, own int, far_blocks int, near_blocks int, shingles array<long>")
+    dealt = members.join(broadcast_below(stored(dealt, "copies-dealt"), 32), "node")
     partners = F.when(F.col("own") < F.col("far_blocks"), F.col("far_blocks") + F.col("near_blocks")).otherwise(F.col("far_blocks"))
-    paired = dealt.select("cluster", "node", "shingles", "own", F.explode(F.sequence(F.lit(0), partners - 1)).alias("with")).select(
-        "cluster", "node", "shingles", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
+    paired = dealt.select("cluster", "node", "text", "own", F.explode(F.sequence(F.lit(0), partners - 1)).alias("with")).select(
+        "cluster", "node", "text", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
 
     def compare(table: pa.Table) -> pa.Table:
-        return pa.table(dict(zip("ab", linked(table["node"].to_numpy(), table["shingles"].combine_chunks()))))
+        return pa.table(dict(zip("ab", linked(table["node"].to_numpy(), _lists(shingle_sets(*text_bytes(table["text"].cast(pa.large_string()).combine_chunks()), SHINGLE))))))
 
     found = paired.groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
     return compared.where("near and node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).unionByName(found)
