@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters counted as white space: Java's \s, every Unicode separator (which holds the
 # no-break space U+00A0 and the narrow no-break space U+202F), the information
@@ -63,6 +65,18 @@ def fold_accents(c) -> Column:
     return out
 
 
+@F.pandas_udf(T.StringType())
+def decomposed(texts: pd.Series) -> pd.Series:
+    """Canonical Unicode decomposition: an accented letter becomes the letter and its marks."""
+    return texts.str.normalize("NFD")
+
+
+def match_key(c) -> Column:
+    """Text in a form that ignores case, accents, punctuation and repeated spaces; null if nothing is left."""
+    plain = F.lower(F.regexp_replace(decomposed(col_of(c)), r"\p{M}+", ""))
+    return F.nullif(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{Nd}]+", " ")), F.lit(""))
+
+
 def fsa_of(postal_code) -> Column:
     """Forward sortation area: the first three characters of a postal code longer than three."""
     pc = col_of(postal_code)

@@ -13,9 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from immoflow.functions.text import match_key
 from immoflow.operators.publish import VersionedStore
 from immoflow.plans import warehouse
 from immoflow.plans.changes import LISTING_NAMES, crawl_batch_ts, run_refresh, run_refresh_from_dir
+from immoflow.plans.crawl import SOURCE_A, SOURCE_B, cards, dedupe
 from immoflow.plans.listings import load_listings
 from immoflow.session import fresh_path
 from immoflow.sources.tables import read_table
@@ -46,6 +48,24 @@ def refresh_delta(spark: SparkSession, data_dir: str, store_root: str | None = N
     return change_set(apply_crawls(spark, data_dir, store_root or fresh_path(spark, "crawls"), crawl), crawl)
 
 
+def cross_listed(cards: DataFrame) -> DataFrame:
+    """Addresses with cards on both sites: their URLs, cards of each site, and lowest and highest price.
+
+    ``cards`` has one row per URL. Addresses match by ``match_key``; one without letters and digits matches nothing.
+    """
+    keyed = cards.select(match_key("address").alias("address_key"), "url", "source", "price").where("address_key is not null")
+    return keyed.groupBy("address_key").agg(
+        F.array_sort(F.collect_list("url")).alias("urls"), F.count_if(F.col("source") == SOURCE_A).alias("cards_a"),
+        F.count_if(F.col("source") == SOURCE_B).alias("cards_b"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+    ).where("cards_a > 0 and cards_b > 0")
+
+
+def cross_listed_homes(spark: SparkSession, data_dir: str, crawl: str = NEXT_CRAWL) -> DataFrame:
+    """Homes that a later crawl found advertised on both sites."""
+    pages = read_table(spark, data_dir, "later_pages").where(F.col("crawl") == crawl)
+    return cross_listed(dedupe(cards(pages)))
+
+
 def versions(events: DataFrame) -> DataFrame:
     """Full versions of every listing, each with the period in which it held.
 
