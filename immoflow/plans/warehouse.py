@@ -168,8 +168,13 @@ def build(spark: SparkSession, data_dir: str, store_root: str, batch_ts: dt.date
 
 
 def load(spark: SparkSession, data_dir: str, store_root: str, batch_ts: dt.datetime = STORED_ON) -> VersionedStore:
-    """Write and publish the five dimensions."""
+    """Write and publish the five dimensions.
+
+    Where the store already has a fact, it is built anew too: it would point to rows that are gone.
+    """
     store = VersionedStore(spark, store_root)
+    if store.current_path("fact_listings"):
+        return build(spark, data_dir, store_root, batch_ts)
     batch_id = next_batch(store, batch_ts)
     store.publish(batch_id, *write_dimensions(spark, data_dir, store, batch_ts, batch_id))
     return store
