@@ -45,6 +45,19 @@ def broadcast_below(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES)
     return F.broadcast(df) if df.count() * row_bytes <= limit else df
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``node``, a whole number of its own for every row, in the order of doc_id; and ``row``, all columns.
+
+    It is the doc_id itself where each row has another one. Otherwise rows are numbered by
+    doc_id, null ones last, and those with one doc_id in an order that their texts decide.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    if docs.groupBy(doc_id.alias("node")).count().where("node is null or count > 1").isEmpty():
+        return docs.select(doc_id.alias("node"), F.struct("*").alias("row"))
+    rows = docs.orderBy(doc_id.asc_nulls_last(), F.xxhash64("text"), F.monotonically_increasing_id())
+    return stored(rows.select(F.monotonically_increasing_id().alias("node"), F.struct("*").alias("row")), "numbered-rows")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offsets between them; a null text is empty."""
     if column.null_count:

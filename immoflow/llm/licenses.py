@@ -7,6 +7,7 @@ notice that stands on a line of its own is such a whole text too.
 
 from __future__ import annotations
 
+import math
 import re
 from pathlib import Path
 
@@ -152,8 +153,10 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     bounds = known.agg(F.min("length"), F.max("length"), F.max(F.when(F.col("kind") == "notice", F.col("length")))).first()
-    slack = 4 * len(SPELLINGS)  # respelling changes lengths a little
-    low, high, notice = (bounds[0] or 0) - slack, (bounds[1] or 0) + slack, (bounds[2] or 0) + slack
+    # No two spellings change the length of the same word, so a text changes by no more than the one that changes most.
+    changes = [len(one) / len(other) for one, other in SPELLINGS.items()]
+    low = math.floor((bounds[0] or 0) * min(changes))
+    high, notice = (math.ceil((n or 0) * max(changes)) for n in bounds[1:])
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     texts = lines.select("doc_id", F.monotonically_increasing_id().alias("row"), F.concat(
         F.when(F.aggregate("lines", F.lit(0), lambda n, x: n + F.length(x) + 1).between(low, high + 1),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immoflow.llm.common import broadcast_below, documents, map_slices, stored, text_bytes
+from immoflow.llm.common import broadcast_below, documents, map_slices, numbered, stored, text_bytes
 from immoflow.llm.components import components
 from immoflow.llm.wordhash import mix, shingle_sets
 
@@ -224,14 +224,8 @@ def linked(nodes: np.ndarray, shingles: pa.ListArray) -> tuple[np.ndarray, np.nd
     return nodes[more], nodes[first[more]]
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """One row per input row: doc_id, n_shingles and component_id.
-
-    component_id is the smallest doc_id that a chain of similar documents leads to. A null or
-    empty text, or one of white space only, has no shingles and stays alone. Rows that share
-    a doc_id are taken for one document. Only doc_id and text are read.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _groups(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of documents that each have their own doc_id."""
     sets = stored(_digests(docs), "copies-digests")
     # Equal sets are one node, their smallest doc_id.
     equal = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "copies-equal")
@@ -246,10 +240,32 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     return sets.join(broadcast_below(named, 48), "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """One row per input row: doc_id, n_shingles and component_id.
+
+    component_id is the smallest doc_id that a chain of similar documents leads to. A null or
+    empty text, or one of white space only, has no shingles and stays alone. Rows that share
+    a doc_id, or have none, are documents of their own. component_id is null only where no
+    document of the group has a doc_id. Only doc_id and text are read.
+    """
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    ids = rows.select("node", "row.doc_id")
+    groups = _groups(rows.select(F.col("node").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "node")
+    if ids.where("not node <=> doc_id").isEmpty():
+        return groups.withColumnRenamed("node", "doc_id")
+    first = ids.select(F.col("node").alias("component_id"), F.col("doc_id").alias("first"))
+    return groups.join(ids, "node").join(first, "component_id").select("doc_id", "n_shingles", F.col("first").alias("component_id"))
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest doc_id."""
-    groups = stored(near_copy_groups(docs).where("doc_id <> component_id").select("doc_id"), "copies-dropped")
-    return docs.join(broadcast_below(groups, 16), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+
+    Rows that share a doc_id are judged one by one; of equal rows one stays, unless they have no words.
+    """
+    rows = numbered(docs)
+    groups = _groups(rows.select(F.col("node").alias("doc_id"), "row.text"))
+    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("node")), "copies-dropped")
+    return rows.join(broadcast_below(dropped, 16), "node", "left_anti").select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,11 @@ FEW = 0.05
 
 
 def quantized(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """Key and ``floor(scale * x)`` of every vector without null or non-finite components."""
+    """Key and ``floor(scale * x)`` of every vector without null or non-finite components, one for each key."""
     x = F.col(vector)
     whole = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(whole).select(F.col(key).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("v"))
+    values = F.transform(x, lambda v: F.floor(v.cast("double") * scale))
+    return vectors.where(whole).where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias("id")).agg(F.max(values).alias("v"))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -78,7 +79,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
 
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller vec_id. A query
     is not its own result. Vectors that are null or hold null or non-finite components take
-    no part; shorter vectors count as padded with zeros. An empty table gives no rows.
+    no part, nor do those without a key; shorter vectors count as padded with zeros. Of rows that
+    share a key, the one with the greatest vector counts, compared from the first component on.
+    An empty table gives no rows.
 
     Both sides are dealt into blocks of bounded size and each pair of blocks is one group, so
     neither side has to fit anywhere whole. A group returns at most k rows for a query.

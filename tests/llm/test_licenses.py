@@ -49,3 +49,10 @@ def test_every_row_is_reported_once(spark):
 def test_known_texts_have_distinct_digests(spark):
     known = licenses.known_licenses(spark)
     assert known.select("digest").distinct().count() == len(licenses.KNOWN)
+
+
+def test_spellings_may_shorten_a_text_a_lot(spark):
+    body = "non-commercial https " * 60  # made up for the test
+    known = licenses.known_licenses(spark, [("Own", "text", body)])
+    docs = table(spark, [(1, body), (2, body.replace("non-c", "nonc").replace("https", "http")), (3, body + "more")])
+    assert {r.doc_id: r.text_license for r in licenses.find_licenses(docs, known).collect()} == {1: "Own", 2: "Own", 3: None}

@@ -81,3 +81,13 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, root) in expected(rows).items() if i == root}
     assert near_copies.drop_near_copies(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    a, b = prose(1, 80), prose(2, 80)
+    rows = [(7, a), (7, b), (9, b + " end"), (3, a + " end"), (None, b), (None, prose(3, 50)), (8, None), (8, None), (5, "x y"), (5, "x y")]
+    groups = near_copies.near_copy_groups(table(spark, rows, "node"))
+    found = sorted(((r.doc_id, r.component_id) for r in groups.collect()), key=str)
+    assert found == sorted([(7, 3), (7, 7), (9, 7), (3, 3), (None, 7), (None, None), (8, 8), (8, 8), (5, 5), (5, 5)], key=str)
+    kept = near_copies.drop_near_copies(table(spark, rows, "node"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, b), rows[3], rows[5], (8, None), (8, None), (5, "x y")], key=str)

@@ -35,3 +35,11 @@ def test_equals_a_full_search(spark, monkeypatch, n, size, scale):
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k.top_k(vectors, vectors).count() == 0
+
+
+def test_vectors_that_share_an_id_count_once(spark):
+    rows = [(i % 30, [float(i % 30), 1.0]) for i in range(60)] + [(0, [-5.0, 1.0]), (None, [99.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k.top_k(vectors, vectors.where("vec_id % 10 = 0"))
+    assert {tuple(r) for r in found.collect()} == expected([(i, [float(i), 1.0]) for i in range(30)], 20, 10)
+    assert found.count() == 60
