@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immoflow.llm.common import broadcast_below, documents, map_slices, numbered, stored, text_bytes
@@ -26,8 +26,11 @@ FREQUENT = 0.004
 # Signatures of a set beyond those needed, in percent of its size. So similar sets must share
 # several, and a passage that unlike documents have in common is rarely enough.
 EXTRA = 10
-# Most shingles and documents of one block in the exact comparison.
-BLOCK_SHINGLES, BLOCK_DOCS = 150_000, 400
+# Most shingles and documents of one block in the exact comparison. A text is sent once for each
+# block it is compared with, so larger blocks send less; a task holds two of them.
+BLOCK_SHINGLES, BLOCK_DOCS = 600_000, 800
+# Shingles of at most so many documents in a block pair are counted pair by pair, others by matrix products.
+FEW = 8
 
 
 def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -129,29 +132,51 @@ def _shared(keys: DataFrame) -> DataFrame:
             .where("first <> last").drop("last"))
 
 
-def _candidates(keys: DataFrame) -> DataFrame:
+def _mostly_own(docs: DataFrame) -> DataFrame:
+    """``node`` of the documents with so many shingles that no other has, that none can be similar."""
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = _sets(batch)
+        sizes = np.array([len(s) for s in sets], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
+             pa.array(np.repeat(sizes - -(-PERCENT * sizes // 100), sizes).astype(np.int32))], ["shingle", "node", "spare"])
+
+    held = map_slices(docs, spread, "shingle long, node long, spare int").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("last"), F.min("spare").alias("spare"))
+    return held.where("node = last").groupBy("node").agg((F.count(F.lit(1)) > F.min("spare")).alias("own")).where("own").select("node")
+
+
+def _candidates(keys: DataFrame, docs: DataFrame) -> DataFrame:
     """Edges a, b that connect nodes which may be similar.
 
     A node that shares fewer signatures than a similar one would need leaves, which may take
-    others below their least number in turn.
+    others below their least number in turn. Of those that remain, whole sets are looked at:
+    documents that merely quote the same passages would otherwise chain up into one cluster.
     """
     shared = _shared(keys)
     for _ in range(2):
         enough = F.count(F.lit(1)).over(Window.partitionBy("node")) >= F.col("least")
         shared = _shared(shared.drop("first").withColumn("enough", enough).where("enough").drop("enough"))
+    shared = stored(shared.select("node", "signature"), "copies-shared")
+    nodes = stored(shared.select(F.col("node").alias("doc_id")).distinct(), "copies-nodes")
+    own = stored(_mostly_own(docs.join(broadcast_below(nodes, 16), "doc_id", "left_semi")), "copies-own")
+    shared = _shared(shared.join(broadcast_below(own, 16), "node", "left_anti"))
     return shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
 
 
 def _near_pivot(members: DataFrame) -> DataFrame:
-    """Every document compared with one pivot of its cluster: cluster, node, pivot, n (its shingles) and near.
+    """Every document compared with one pivot of its cluster: cluster, node, pivot, n (its shingles) and part.
 
+    ``part`` is near for similar documents. The distance 1 - similarity obeys the triangle
+    inequality, so those at over twice the allowed distance, far, are similar to no near one.
+    Others are between.
     Texts are joined, not their sets: they compress, and a set is made where it is used.
     """
     pivots = members.groupBy("cluster").agg(F.min(F.struct(F.xxhash64("node").alias("o"), "node")).alias("p")).select("cluster", F.col("p.node").alias("pivot"))
     pivots = pivots.join(members.select(F.col("node").alias("pivot"), F.col("text").alias("other")), "pivot")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own, last, sizes, near = _sets(batch), None, [], []
+        own, last, sizes, part = _sets(batch), None, [], []
         pivots = batch.column("pivot").to_pylist()
         for i, (a, pivot) in enumerate(zip(own, pivots)):
             if pivot != last:  # rows of a cluster follow each other
@@ -159,11 +184,12 @@ def _near_pivot(members: DataFrame) -> DataFrame:
             place = np.minimum(np.searchsorted(b, a), len(b) - 1)
             shared = int((b[place] == a).sum())
             sizes.append(len(a))
-            near.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-        return pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("cluster", "node", "pivot")], pa.array(sizes, pa.int64()), pa.array(near, pa.bool_())],
-                                          ["cluster", "node", "pivot", "n", "near"])
+            union = len(a) + len(b) - shared
+            part.append("near" if 100 * shared >= PERCENT * union else "between" if 100 * shared >= (2 * PERCENT - 100) * union else "far")
+        return pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("cluster", "node", "pivot")], pa.array(sizes, pa.int64()), pa.array(part)],
+                                          ["cluster", "node", "pivot", "n", "part"])
 
-    return map_slices(members.join(pivots, "cluster"), compare, "cluster long, node long, pivot long, n long, near boolean")
+    return map_slices(members.join(pivots, "cluster"), compare, "cluster long, node long, pivot long, n long, part string")
 
 
 def _links(members: DataFrame) -> DataFrame:
@@ -171,30 +197,35 @@ def _links(members: DataFrame) -> DataFrame:
 
     ``members`` has cluster, node and text. First every document is compared with one
     pivot of its cluster; those that are similar to it need no comparison among themselves.
-    The others are compared with all, in blocks of bounded size. A block pair returns at
-    most one edge for a document.
+    The others are compared with all that they may be similar to, in blocks of bounded
+    size. A block pair returns at most one edge for a document.
     """
     compared = stored(_near_pivot(members), "copies-compared")
 
-    width = lambda which: F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
-    blocks = compared.groupBy("cluster").agg(width(~F.col("near")).alias("far_blocks"), width(F.col("near")).alias("near_blocks"), width(F.lit(True)).alias("all")).where("far_blocks > 0")
+    def blocks_of(which: Column) -> Column:
+        return F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
+
+    between, far, near = (F.col("part") == x for x in ("between", "far", "near"))
+    blocks = compared.groupBy("cluster").agg(blocks_of(between).alias("b"), blocks_of(far).alias("f"), blocks_of(near).alias("n_near"),
+                                             blocks_of(~near).alias("apart"), blocks_of(F.lit(True)).alias("all"), F.count_if(~near).alias("others"))
+    # Near documents take part only where some are between; one that is far alone has no partner.
+    blocks = blocks.where("b > 0 or others > 1").select(
+        "cluster", "b", "f", F.when(F.col("b") > 0, F.col("n_near")).otherwise(0).alias("c"), (F.when(F.col("b") > 0, F.col("all")).otherwise(F.col("apart")) == 1).alias("one"))
     blocks = broadcast_below(stored(blocks, "copies-blocks"), 24)
-    # A cluster that fits one block is one group.
-    near_blocks = F.when(F.col("all") == 1, 0).otherwise(F.col("near_blocks"))
-    dealt = compared.join(blocks, "cluster").withColumn("near_blocks", near_blocks).withColumn(
-        "own", F.when(~F.col("near") | (F.col("near_blocks") == 0), F.pmod(F.xxhash64("node"), F.col("far_blocks")))
-        .otherwise(F.col("far_blocks") + F.pmod(F.xxhash64("node"), F.greatest("near_blocks", F.lit(1)))).cast("int"))
-    dealt = dealt.select("node", "own", "far_blocks", "near_blocks")
-    dealt = members.join(broadcast_below(stored(dealt, "copies-dealt"), 32), "node")
-    partners = F.when(F.col("own") < F.col("far_blocks"), F.col("far_blocks") + F.col("near_blocks")).otherwise(F.col("far_blocks"))
-    paired = dealt.select("cluster", "node", "text", "own", F.explode(F.sequence(F.lit(0), partners - 1)).alias("with")).select(
+    # Blocks are numbered: first those between, then far ones, then near ones.
+    dealt = compared.join(blocks, "cluster").where(~near | (F.col("c") > 0))
+    place = lambda first, count: first + F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1)))
+    own = F.when(F.col("one"), 0).when(between, place(F.lit(0), F.col("b"))).when(far, place(F.col("b"), F.col("f"))).otherwise(place(F.col("b") + F.col("f"), F.col("c")))
+    partners = F.when(F.col("one"), 1).when(between, F.col("b") + F.col("f") + F.col("c")).when(far, F.col("b") + F.col("f")).otherwise(F.col("b"))
+    dealt = stored(dealt.select("node", own.cast("int").alias("own"), partners.alias("partners")), "copies-dealt")
+    paired = members.join(broadcast_below(dealt, 32), "node").select("cluster", "node", "text", "own", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("with")).select(
         "cluster", "node", "text", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
 
     def compare(table: pa.Table) -> pa.Table:
         return pa.table(dict(zip("ab", linked(table["node"].to_numpy(), _lists(shingle_sets(*text_bytes(table["text"].cast(pa.large_string()).combine_chunks()), SHINGLE))))))
 
     found = paired.groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
-    return compared.where("near and node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).unionByName(found)
+    return compared.where(near & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b")).unionByName(found)
 
 
 def linked(nodes: np.ndarray, shingles: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,10 +234,17 @@ def linked(nodes: np.ndarray, shingles: pa.ListArray) -> tuple[np.ndarray, np.nd
     rows = np.repeat(np.arange(len(nodes)), sizes)
     _, column, count = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
     several = count[column] > 1
-    rows, column = rows[several], np.cumsum(count > 1)[column[several]] - 1
+    rows, column = rows[several], column[several]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     shared = np.zeros((len(nodes), len(nodes)), np.float32)
+    few = count[column] <= FEW
+    r, c = rows[few], column[few]
+    for apart in range(1, FEW):
+        same = c[apart:] == c[:-apart]
+        shared += np.bincount(r[:-apart][same] * len(nodes) + r[apart:][same], minlength=shared.size).reshape(shared.shape)
+    shared += shared.T
+    rows, column = rows[~few], (np.cumsum(count > FEW) - 1)[column[~few]]
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
         a, b = np.searchsorted(column, [start, start + 4096])
         has = np.zeros((len(nodes), min(4096, int(column[-1]) + 1 - start)), np.float32)
@@ -231,7 +269,7 @@ def _groups(docs: DataFrame) -> DataFrame:
     equal = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "copies-equal")
     nodes = docs.join(broadcast_below(equal.select(F.col("node").alias("doc_id")), 16), "doc_id", "left_semi")
     keys = _keys(nodes, frequent_shingles(docs))
-    clusters = stored(components(_candidates(keys)).select("node", F.col("root").alias("cluster")), "copies-clusters")
+    clusters = stored(components(_candidates(keys, nodes)).select("node", F.col("root").alias("cluster")), "copies-clusters")
 
     members = docs.join(broadcast_below(clusters.withColumnRenamed("node", "doc_id"), 32), "doc_id").select("cluster", F.col("doc_id").alias("node"), "text")
     members = stored(members.dropDuplicates(["node"]), "copies-members")
