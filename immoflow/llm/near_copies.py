@@ -9,6 +9,8 @@ Documents with a common signature form clusters, and within them exact similarit
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +31,8 @@ EXTRA = 10
 # Most shingles and documents of one block in the exact comparison. A text is sent once for each
 # block it is compared with, so larger blocks send less; a task holds two of them.
 BLOCK_SHINGLES, BLOCK_DOCS = 600_000, 800
+# Sizes of sets are told apart by so many bands for each step of the greatest ratio that similar sets can have.
+BANDS = 2
 # Shingles of at most so many documents in a block pair are counted pair by pair, others by matrix products.
 FEW = 8
 
@@ -192,34 +196,47 @@ def _near_pivot(members: DataFrame) -> DataFrame:
     return map_slices(members.join(pivots, "cluster"), compare, "cluster long, node long, pivot long, n long, part string")
 
 
+def _cells(dealt: DataFrame) -> DataFrame:
+    """The documents of a cluster by part and band of size: where a cell starts among the cluster's
+    blocks, the share of blocks it fills, and its partners, all blocks it is compared with.
+
+    Cells lie side by side in the order of part and size. Similar sets differ in size by at most
+    ``BANDS`` bands, so a cell needs only the blocks of cells near its own size.
+    """
+    share = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCS)
+    cells = dealt.groupBy("cluster", "part", "band").agg(share.alias("share"))
+    before = F.sum("share").over(Window.partitionBy("cluster").orderBy("part", "band")) - F.col("share")
+    cells = cells.withColumn("start", before).withColumn("blocks", F.sequence(F.floor("start"), F.floor(F.col("start") + F.col("share"))))
+    # A cluster has few cells: three parts, and bands that grow with the logarithm of the longest text.
+    every = F.collect_list(F.struct("part", "band", "blocks")).over(Window.partitionBy("cluster"))
+
+    def meets(other: Column) -> Column:
+        parts = (F.col("part") == "between") | (other["part"] == "between") | ((F.col("part") == "far") & (other["part"] == "far"))
+        return parts & (F.abs(other["band"] - F.col("band")) <= BANDS)
+
+    return cells.withColumn("every", every).select(
+        "cluster", "part", "band", "start", "share", F.array_distinct(F.flatten(F.transform(F.filter("every", meets), lambda c: c["blocks"]))).alias("partners"))
+
+
 def _links(members: DataFrame) -> DataFrame:
     """Edges a, b that connect all documents of a cluster which similar pairs connect.
 
     ``members`` has cluster, node and text. First every document is compared with one
     pivot of its cluster; those that are similar to it need no comparison among themselves.
     The others are compared with all that they may be similar to, in blocks of bounded
-    size. A block pair returns at most one edge for a document.
+    size that hold documents of about one length. A block pair returns at most one edge for a document.
     """
     compared = stored(_near_pivot(members), "copies-compared")
-
-    def blocks_of(which: Column) -> Column:
-        return F.ceil(F.greatest(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES, F.count_if(which) / BLOCK_DOCS)).cast("int")
-
-    between, far, near = (F.col("part") == x for x in ("between", "far", "near"))
-    blocks = compared.groupBy("cluster").agg(blocks_of(between).alias("b"), blocks_of(far).alias("f"), blocks_of(near).alias("n_near"),
-                                             blocks_of(~near).alias("apart"), blocks_of(F.lit(True)).alias("all"), F.count_if(~near).alias("others"))
+    near = F.col("part") == "near"
     # Near documents take part only where some are between; one that is far alone has no partner.
-    blocks = blocks.where("b > 0 or others > 1").select(
-        "cluster", "b", "f", F.when(F.col("b") > 0, F.col("n_near")).otherwise(0).alias("c"), (F.when(F.col("b") > 0, F.col("all")).otherwise(F.col("apart")) == 1).alias("one"))
-    blocks = broadcast_below(stored(blocks, "copies-blocks"), 24)
-    # Blocks are numbered: first those between, then far ones, then near ones.
-    dealt = compared.join(blocks, "cluster").where(~near | (F.col("c") > 0))
-    place = lambda first, count: first + F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1)))
-    own = F.when(F.col("one"), 0).when(between, place(F.lit(0), F.col("b"))).when(far, place(F.col("b"), F.col("f"))).otherwise(place(F.col("b") + F.col("f"), F.col("c")))
-    partners = F.when(F.col("one"), 1).when(between, F.col("b") + F.col("f") + F.col("c")).when(far, F.col("b") + F.col("f")).otherwise(F.col("b"))
-    dealt = stored(dealt.select("node", own.cast("int").alias("own"), partners.alias("partners")), "copies-dealt")
-    paired = members.join(broadcast_below(dealt, 32), "node").select("cluster", "node", "text", "own", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("with")).select(
-        "cluster", "node", "text", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
+    busy = compared.groupBy("cluster").agg(F.count_if(F.col("part") == "between").alias("between"), F.count_if(~near).alias("others"))
+    busy = stored(busy.where("between > 0 or others > 1").drop("others"), "copies-busy")
+    dealt = compared.join(broadcast_below(busy, 16), "cluster").where(~near | (F.col("between") > 0)).select(
+        "cluster", "node", "n", "part", F.floor(F.log("n") / (math.log(100 / PERCENT) / BANDS)).alias("band"))
+    dealt = dealt.join(_cells(dealt), ["cluster", "part", "band"]).select(
+        "node", F.floor(F.col("start") + F.col("share") * F.pmod(F.xxhash64("node"), F.lit(4096)) / 4096).alias("own"), F.explode("partners").alias("with"))
+    dealt = stored(dealt.select("node", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y")), "copies-dealt")
+    paired = members.join(broadcast_below(dealt, 24), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         return pa.table(dict(zip("ab", linked(table["node"].to_numpy(), _lists(shingle_sets(*text_bytes(table["text"].cast(pa.large_string()).combine_chunks()), SHINGLE))))))
