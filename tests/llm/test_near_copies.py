@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immoflow.llm import near_copies
+from immoflow.llm.common import broadcast_below, stored
 from immoflow.llm.components import components
 from tests.llm.rows import corpus, edited, prose, table
 
@@ -91,3 +92,14 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
     assert found == sorted([(7, 3), (7, 7), (9, 7), (3, 3), (None, 7), (None, None), (8, 8), (8, 8), (5, 5), (5, 5)], key=str)
     kept = near_copies.drop_near_copies(table(spark, rows, "node"))
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, b), rows[3], rows[5], (8, None), (8, None), (5, "x y")], key=str)
+
+
+def test_only_small_tables_are_broadcast(spark):
+    """A stored table of few bytes may have very many rows; the driver must not collect them."""
+    rows = stored(spark.range(100_000).select(F.col("id").alias("node")), "many-nodes")
+
+    def plan(limit: int) -> str:
+        return spark.range(10).withColumnRenamed("id", "node").join(broadcast_below(rows, 16, limit), "node", "left_semi")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(1_600_000)
+    assert "SortMergeJoin" in plan(1_599_999) and "Broadcast" not in plan(1_599_999)
