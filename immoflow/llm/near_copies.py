@@ -233,7 +233,8 @@ def _links(members: DataFrame) -> DataFrame:
     busy = stored(busy.where("between > 0 or others > 1").drop("others"), "copies-busy")
     dealt = compared.join(broadcast_below(busy, 16), "cluster").where(~near | (F.col("between") > 0)).select(
         "cluster", "node", "n", "part", F.floor(F.log("n") / (math.log(100 / PERCENT) / BANDS)).alias("band"))
-    dealt = dealt.join(_cells(dealt), ["cluster", "part", "band"]).select(
+    cells = stored(_cells(dealt), "copies-cells")
+    dealt = dealt.join(broadcast_below(cells, 256), ["cluster", "part", "band"]).select(
         "node", F.floor(F.col("start") + F.col("share") * F.pmod(F.xxhash64("node"), F.lit(4096)) / 4096).alias("own"), F.explode("partners").alias("with"))
     dealt = stored(dealt.select("node", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y")), "copies-dealt")
     paired = members.join(broadcast_below(dealt, 24), "node")
