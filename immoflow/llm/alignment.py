@@ -24,9 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immoflow.llm.common import broadcast_below, documents, slices, stored, text_bytes, tokenizer_file
+from immoflow.llm.common import broadcast_below, documents, release_memory, slices, stored, text_bytes, tokenizer_file
 
 BLOCK_BYTES = 4 * 1024 * 1024
+BLOCKS_PER_FILE = 16
 # Words that one Python worker remembers before it starts afresh, and most new ones at a time.
 REMEMBERED, NEW = 300_000, 20_000
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -225,31 +226,29 @@ def align_tokens(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFr
         aligner, first = _aligner(byte_model, piece_model), TaskContext.get().partitionId() << 32
         for i, batch in enumerate(slices(batches, size=BLOCK_BYTES)):
             yield _block(aligner, batch, first + i)
+        release_memory()
 
-    relation = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(blocks, _BLOCK), "aligned-blocks")
+    relation = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(blocks, _BLOCK), "aligned-blocks", BLOCKS_PER_FILE)
     entries = relation.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "e")).select(
         "block", "place", F.col("e.pairs").alias("pair"), F.col("e.counts").alias("count"))
     totals = stored(entries.groupBy("pair").agg(F.sum("count").alias("total")), "aligned-pairs")
     b = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     most = totals.groupBy(b).agg(F.max("total").alias("most"))
     judged = stored(totals.select("*", b).join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best")), "aligned-totals")
-    # A block's list is no longer than its texts.
-    known = (entries.drop("count").join(broadcast_below(judged, 24), "pair").groupBy("block")
-             .agg(F.collect_list(F.struct("place", "total", "best")).alias("known")))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                n_words, words, word_links, link_pairs = (np.frombuffer(batch.column(c)[row].as_py(), np.int32) for c in ["n_words", "words", "word_links", "link_pairs"])
-                total, best = np.zeros(len(link_pairs) + 1, np.int64), np.zeros(len(link_pairs) + 1, np.int64)
-                found = batch.column("known")[row].values
-                if found is not None:
-                    place = found.field("place").to_numpy()
-                    total[place], best[place] = found.field("total").to_numpy(), found.field("best").to_numpy(zero_copy_only=False)
-                sums = [pa.array(_sums(_sums(x[link_pairs], word_links)[words], n_words)) for x in (best, total)]
-                yield pa.RecordBatch.from_arrays([*[batch.column(c)[row].values for c in _DOC], *sums], [*_DOC, "n_best", "count_sum"])
-
-    return relation.select("block", *_DOC, "n_words", "words", "word_links", "link_pairs").join(known, "block", "left").mapInArrow(
+    known = entries.drop("count").join(broadcast_below(judged, 24), "pair").select(F.col("block").alias("of"), "place", "total", "best")
+
+    def finish(block: pa.Table, found: pa.Table) -> pa.Table:
+        _aligner.cache_clear()  # every text is aligned by now
+        n_words, words, word_links, link_pairs = (np.frombuffer(block[c][0].as_py(), np.int32) for c in ["n_words", "words", "word_links", "link_pairs"])
+        total, best = np.zeros(len(link_pairs) + 1, np.int64), np.zeros(len(link_pairs) + 1, np.int64)
+        place = found["place"].to_numpy()
+        total[place], best[place] = found["total"].to_numpy(), found["best"].to_numpy()
+        sums = [pa.array(_sums(_sums(x[link_pairs], word_links)[words], n_words)) for x in (best, total)]
+        return pa.table([*[block[c][0].values for c in _DOC], *sums], [*_DOC, "n_best", "count_sum"])
+
+    # One block at a time meets its pairs: together, the blocks of a task would not fit its memory.
+    kept = relation.select("block", *_DOC, "n_words", "words", "word_links", "link_pairs")
+    return kept.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
         finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
