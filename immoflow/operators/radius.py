@@ -16,15 +16,21 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immoflow.functions.geo import KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, reduced_latitude, with_geodesic_km
-from immoflow.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, spread
-from immoflow.operators.neighbours import nearest
+from immoflow.functions.geo import (
+    KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, WGS84_A_KM, WGS84_F, chords_km, geodesic_km_arrays, in_space, reduced_latitude, with_geodesic_km,
+)
+from immoflow.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, dealt, spread
+from immoflow.operators.neighbours import DISTANCES, nearest
 
 CELL_MARGIN = 1.1
+# Counting looks at cells of a quarter of that size, and within one at about so many points together.
+QUARTER, TOGETHER = 4, 256
 
 
 def grid_layout(radius_km: float, max_abs_lat: float):
@@ -102,20 +108,74 @@ def within_radius(
     return out.drop("_pb", "_tb")
 
 
+def _count(points: pa.Table, held: pa.Table, radius_km: float) -> pa.Table:
+    """Targets of each kind within the radius of every point: key, kind and targets, where there are any.
+
+    Points are taken in small heaps. Targets that are near or far for a whole heap are not
+    compared with its points, and the exact distance is only computed close to the radius.
+    """
+    kinds = held["kind"].combine_chunks().dictionary_encode()
+    kind, kinds = kinds.indices.to_numpy(), kinds.dictionary
+    lat, lon, t_lat, t_lon = (t[c].to_numpy() for t, c in ((points, "latitude"), (points, "longitude"), (held, "t_lat"), (held, "t_lon")))
+    spots, homes = in_space(lat, lon), in_space(t_lat, t_lon)
+    # Chords up to ``sure`` lie within the radius for certain, those over ``most`` outside.
+    curve = 2 * WGS84_A_KM * (1 - WGS84_F) ** 2
+    sure = curve * math.sin((radius_km - 0.001) / 1.001 / curve) if radius_km < curve / 2 else -1.0
+    most = radius_km * 1.001 + 0.001
+    found = np.zeros((len(lat), len(kinds)), np.int64)
+    steps = math.ceil(math.sqrt(len(lat) / TOGETHER)) if len(homes) else 0
+    heap = sum(np.floor((x - x.min()) / (np.ptp(x) + 1e-9) * steps) * f for x, f in ((lat, steps), (lon, 1))) if steps else lat
+    order = np.argsort(heap, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(heap[order])) + 1) if steps else []:
+        centre = spots[rows].mean(axis=0, keepdims=True)
+        wide, away = chords_km(spots[rows], centre).max(), chords_km(centre, homes)[0]
+        near = away + wide <= sure
+        found[rows] += np.bincount(kind[near], minlength=len(kinds))
+        unsure = np.flatnonzero(~near & (away - wide <= most))
+        step = max(1, DISTANCES // len(rows))
+        for part in (unsure[i: i + step] for i in range(0, len(unsure), step)):
+            chords = chords_km(spots[rows], homes[part])
+            within = chords <= sure
+            r, c = np.nonzero(~within & (chords <= most))
+            within[r, c] = geodesic_km_arrays(lat[rows[r]], lon[rows[r]], t_lat[part[c]], t_lon[part[c]]) <= radius_km
+            for i in range(len(kinds)):
+                found[rows, i] += within[:, kind[part] == i].sum(axis=1)
+    r, c = np.nonzero(found)
+    return pa.table({"key": points["key"].take(r), "kind": kinds.take(pa.array(c)), "targets": found[r, c]})
+
+
+def counts_within(points: DataFrame, targets: DataFrame, radius_km: float, key: str, group: str) -> DataFrame:
+    """``(key, group, targets)``: how many targets of each ``group`` lie within ``radius_km`` of every point.
+
+    The same pairs as those of ``within_radius``, counted where they are found: their number grows
+    with the product of both sides. A point has no row for a group without a target in the radius.
+    """
+    real = lambda lat, lon: ~(F.isnull(lat) | F.isnull(lon) | F.isnan(lat) | F.isnan(lon))
+    tgs = targets.where(real("t_lat", "t_lon") & F.col(group).isNotNull())
+    dlat, dlon, n_lon = grid_layout(float(radius_km), float(tgs.agg(F.max(F.abs("t_lat"))).first()[0] or 0.0))
+    layout = dlat / QUARTER, dlon / QUARTER, n_lon * QUARTER
+    ty, tx = _cells(F.col("t_lat"), F.col("t_lon"), *layout)
+    py, px = _cells(F.col("latitude"), F.col("longitude"), *layout)
+    steps = F.array(*[F.lit(i) for i in range(-QUARTER, QUARTER + 1)])
+    held = tgs.select(F.col(group).alias("kind"), "t_lat", "t_lon", tx.alias("_tx"), F.explode(F.transform(steps, lambda o: ty + o)).alias("_ty")).select(
+        "kind", "t_lat", "t_lon", "_ty", F.explode(F.array_distinct(F.transform(steps, lambda o: F.pmod(F.col("_tx") + o, F.lit(layout[2]))))).alias("_tx"))
+    asked = points.where(real("latitude", "longitude")).select(F.col(key).alias("key"), "latitude", "longitude", py.alias("_py"), px.alias("_px"))
+    types = [df.schema[c].dataType.simpleString() for df, c in ((asked, "key"), (held, "kind"))]
+    counted = dealt(asked, "_py", "_px").groupBy("_py", "_px").cogroup(dealt(held, "_ty", "_tx").groupBy("_ty", "_tx")).applyInArrow(
+        lambda a, b: _count(a, b, float(radius_km)), "key {}, kind {}, targets long".format(*types))
+    return counted.select(F.col("key").alias(key), F.col("kind").alias(group), "targets")
+
+
 def nearest_distance(
     points: DataFrame,
     targets: DataFrame,
     key: str,
     lat: str = "latitude",
     lon: str = "longitude",
-    first_pairs: DataFrame | None = None,
     group: str | None = None,
 ) -> DataFrame:
     """``(key, [group,] nearest_km)``: distance from each located point to its nearest target
     (of each ``group`` of targets, e.g. each of a few service types).
-
-    ``first_pairs`` may carry all pairs within some radius when they are already computed: the
-    nearest of them is the nearest of all, and only points without one are searched for.
     """
     g = group or "_g"
     tgs = targets.select(F.col(group) if group else F.lit(0).alias(g), F.col("t_lat").alias("latitude"), F.col("t_lon").alias("longitude"))
@@ -123,12 +183,5 @@ def nearest_distance(
     kind = tgs.schema[g].dataType
     wanted = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         key, F.col(lat).alias("latitude"), F.col(lon).alias("longitude"), F.explode(F.array(*map(F.lit, groups)).cast(T.ArrayType(kind))).alias(g))
-    found = None
-    if first_pairs is not None:
-        found = first_pairs.groupBy(key, *([group] if group else [F.lit(0).alias(g)])).agg(F.min("distance_km").alias("nearest_km"))
-        wanted = wanted.join(found, [key, g], "left_anti").checkpoint(eager=True)
-    if first_pairs is None or not wanted.isEmpty():
-        near = nearest(wanted, tgs.withColumn("_t", F.lit(0)), 1, g, "_t")
-        far = wanted.join(near, [g, "latitude", "longitude"]).select(key, g, F.col("found")[0]["distance_km"].alias("nearest_km"))
-        found = far if found is None else found.unionByName(far)
-    return found.select(key, *([group] if group else []), "nearest_km")
+    near = nearest(wanted, tgs.withColumn("_t", F.lit(0)), 1, g, "_t")
+    return wanted.join(near, [g, "latitude", "longitude"]).select(key, *([group] if group else []), F.col("found")[0]["distance_km"].alias("nearest_km"))

@@ -12,7 +12,7 @@ import pytest
 from immoflow.functions.geo import geodesic_km_py
 from immoflow.operators.histogram import equal_width_histogram, gaussian_density
 from immoflow.operators.keys import key_violations
-from immoflow.operators.radius import grid_layout, nearest_distance, within_radius
+from immoflow.operators.radius import counts_within, grid_layout, nearest_distance, within_radius
 from immoflow.operators.ranking import exact_median, ordered_positions
 
 
@@ -45,6 +45,21 @@ def test_radius_join_equals_brute_force(spark, lat_range, lon_range, radius):
     assert got == want
 
 
+@pytest.mark.parametrize(
+    "lat_range,lon_range,radius",
+    [((45.4, 45.7), (-73.95, -73.45), 5.0), ((-10, 10), (178.5, 180.0), 50.0), ((88.5, 89.99), (-180, 180), 30.0), ((-60, 60), (-180, 180), 7000.0)],
+    ids=["city", "antimeridian", "pole", "world"],
+)
+def test_counts_equal_the_radius_join(spark, lat_range, lon_range, radius):
+    pts = [*_points(1, 900, lat_range, lon_range), ("nowhere", None, 1.0), ("nan", float("nan"), 1.0)]
+    tgs = [(f"t{i % 2}", la, ((lo + 180.02) % 360.0) - 180.0) for i, (_, la, lo) in enumerate(_points(2, 400, lat_range, lon_range))]
+    p_df = spark.createDataFrame(pts, "key string, latitude double, longitude double")
+    t_df = spark.createDataFrame(tgs, "g string, t_lat double, t_lon double")
+    got = {(r.key, r.g): r.targets for r in counts_within(p_df, t_df, radius, "key", "g").collect()}
+    want = {(r.key, r.g): r["count"] for r in within_radius(p_df, t_df, radius).groupBy("key", "g").count().collect()}
+    assert got == want and want
+
+
 def test_grid_cells_are_wide_enough():
     dlat, dlon, n = grid_layout(5.0, 45.7)
     assert dlat * 110.574 >= 5.0 and dlon * 111.32 * math.cos(math.radians(45.8)) >= 5.0 and n * dlon == pytest.approx(360.0)
