@@ -3,8 +3,8 @@
 Result pages and detail pages of two sites are stored as rows of ``web_pages``. Python
 tasks (``mapInPandas``) only parse markup and return the raw text of the elements each
 site uses; every cleaning, typing and choice of copy is a Spark expression or
-aggregation. Pages are never shuffled: the latest copy of a page is chosen on narrow
-parsed rows (see ``operators.latest``).
+aggregation. Pages are only dealt out evenly to the parsing tasks: the latest copy of a page
+is chosen on narrow parsed rows (see ``operators.latest``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from immoflow.functions.text import (
     strict_int,
     trim_ws,
 )
-from immoflow.operators.joins import spread
+from immoflow.operators.joins import spread_by
 from immoflow.operators.latest import join_null_safe, latest_copies, markup_hash
 from immoflow.operators.markup import parse_html
 from immoflow.sources.tables import read_table
@@ -75,6 +75,8 @@ B_MUNICIPAL_TAX = "Taxes municipales"
 B_SCHOOL_TAX = "Taxe scolaire"
 
 PAGE_KEY = ["source", "search_key", "page_no"]
+# Pages that one task parses, and that a Python worker turns into objects at a time.
+PAGES_PER_TASK, PAGES_AT_ONCE = 4000, 200
 
 SEARCH_ROWS_SCHEMA = (
     "source string, search_key string, page_no int, fetched_at timestamp_ntz, _h bigint, _copy bigint, "
@@ -92,12 +94,19 @@ def _text_of(el):
     return el.text() if el is not None else None
 
 
+def _few_pages(batches):
+    """The batches in small parts, so a worker's memory does not follow the size of the archive."""
+    for pdf in batches:
+        for at in range(0, len(pdf), PAGES_AT_ONCE):
+            yield pdf.iloc[at: at + PAGES_AT_ONCE]
+
+
 def _search_page_rows(batches):
     """Parse result pages: one row per card (``position`` from 1), or one row with a null
     position for a page without cards, always with the advertised-total text."""
     cols = ["source", "search_key", "page_no", "fetched_at", "_h", "_copy", "advertised_text", "position", "url",
             "price_text", "address_text"]
-    for pdf in batches:
+    for pdf in _few_pages(batches):
         out = {c: [] for c in cols}
 
         def emit(row, adv, pos, url, price, addr):
@@ -151,7 +160,7 @@ def _detail_page_rows(batches):
     """Parse detail pages: container presence, completeness and the raw spec texts."""
     cols = ["url", "source", "fetched_at", "http_status", "_h", "_copy", "has_html", "has_container", "complete",
             "main_labels", "dotted", "living_text", "lot_text", "items"]
-    for pdf in batches:
+    for pdf in _few_pages(batches):
         out = {c: [] for c in cols}
         for row in pdf.to_dict("records"):
             html = row["html"]
@@ -212,7 +221,7 @@ def search_page_copies(pages: DataFrame) -> DataFrame:
 
 def parse_search_copies(copies: DataFrame) -> DataFrame:
     """Parsed rows (cards plus the advertised text) of result page copies."""
-    src = spread(copies.select(*PAGE_KEY, "fetched_at", "_h", "_copy", "html"))
+    src = spread_by(copies.select(*PAGE_KEY, "fetched_at", "_h", "_copy", "html"), "_copy", PAGES_PER_TASK)
     return src.mapInPandas(_search_page_rows, SEARCH_ROWS_SCHEMA)
 
 
@@ -307,7 +316,7 @@ def detail_page_rows(pages: DataFrame) -> DataFrame:
         "url", "source", "fetched_at", "http_status", markup_hash().alias("_h"),
         F.monotonically_increasing_id().alias("_copy"), "html",
     )
-    return spread(src).mapInPandas(_detail_page_rows, DETAIL_ROWS_SCHEMA)
+    return spread_by(src, "_copy", PAGES_PER_TASK).mapInPandas(_detail_page_rows, DETAIL_ROWS_SCHEMA)
 
 
 def _usable(source: str | None = None) -> Column:

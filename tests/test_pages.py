@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
+from immoflow.operators.joins import spread_by
 from immoflow.operators.markup import parse_html
 from immoflow.plans import crawl
 from tests.pages import (
@@ -133,3 +136,12 @@ def test_cards_with_missing_parts(spark):
     assert comp["A"].cards == 1 and comp["A"].distinct_urls == 0 and not comp["A"].complete
     assert comp["B"].pages == 3 and comp["B"].max_page == 3 and comp["B"].advertised is None
     assert comp["B"].cards == 1 and not comp["B"].complete
+
+
+def test_pages_are_dealt_out_and_parsed_in_small_parts(spark):
+    copies = spark.range(5000).coalesce(1).withColumnRenamed("id", "_copy")
+    sizes = spread_by(copies, "_copy", 100).rdd.glom().map(len).collect()
+    assert len(sizes) >= 50 and sum(sizes) == 5000 and max(sizes) < 200
+    page = {"source": "A", "search_key": "k", "page_no": 1, "fetched_at": pd.Timestamp("2026-11-02"), "_h": 1, "_copy": 2, "html": "<p>no cards</p>"}
+    frames = [len(f) for f in crawl._search_page_rows([pd.DataFrame([page] * 450)])]
+    assert frames == [200, 200, 50]
