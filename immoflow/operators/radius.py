@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immoflow.functions.geo import (
-    KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, WGS84_A_KM, WGS84_F, chords_km, geodesic_km_arrays, in_space, reduced_latitude, with_geodesic_km,
+    KM_PER_DEG_LAT_MIN, KM_PER_DEG_LON_EQUATOR, WGS84_A_KM, WGS84_F, chords_km, geodesic_km_arrays, in_space, with_geodesic_km, with_sphere,
 )
 from immoflow.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, dealt, spread
 from immoflow.operators.neighbours import DISTANCES, nearest
@@ -98,14 +98,13 @@ def within_radius(
         .withColumn("_cx", F.explode(neighbour_x))
         .drop("_ty", "_tx")
     )
-    expanded = expanded.withColumn("_tb", reduced_latitude(t_lat))
+    expanded = with_sphere(expanded, t_lat, t_lon, "_tb")
     py, px = _cells(F.col(lat), F.col(lon), dlat, dlon, n_lon)
-    keyed = spread(pts).withColumn("_cy", py).withColumn("_cx", px).withColumn("_pb", reduced_latitude(lat))
+    keyed = with_sphere(spread(pts).withColumn("_cy", py).withColumn("_cx", px), lat, lon, "_pb")
     # Each target is copied to at most nine cells, so the copied side's size is known.
     small = row["n"] * 9 <= BROADCAST_MAX_ROWS and row["b"] * 9 <= BROADCAST_MAX_BYTES
     pairs = keyed.join(F.broadcast(expanded) if small else expanded, ["_cy", "_cx"]).drop("_cy", "_cx")
-    out = with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", beta1="_pb", beta2="_tb", max_km=float(radius_km))
-    return out.drop("_pb", "_tb")
+    return with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", places=("_pb", "_tb"), max_km=float(radius_km))
 
 
 def _count(points: pa.Table, held: pa.Table, radius_km: float) -> pa.Table:

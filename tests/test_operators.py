@@ -60,6 +60,15 @@ def test_counts_equal_the_radius_join(spark, lat_range, lon_range, radius):
     assert got == want and want
 
 
+def test_far_pairs_do_not_leave_the_radius_join(spark):
+    """Most targets in the cells around a point are too far away; the join itself drops them."""
+    points = spark.range(1000).selectExpr("id", "45.0 + id / 1e4 as latitude", "-73.0D as longitude")
+    targets = spark.range(10).selectExpr("id as t", "45.0 + id / 1e2 as t_lat", "-73.0D as t_lon")
+    plan = within_radius(points, targets, 5.0)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "<=" in joins[0]
+
+
 def test_grid_cells_are_wide_enough():
     dlat, dlon, n = grid_layout(5.0, 45.7)
     assert dlat * 110.574 >= 5.0 and dlon * 111.32 * math.cos(math.radians(45.8)) >= 5.0 and n * dlon == pytest.approx(360.0)
