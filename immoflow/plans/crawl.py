@@ -23,7 +23,7 @@ from immoflow.functions.text import (
     strict_int,
     trim_ws,
 )
-from immoflow.operators.joins import spread_by
+from immoflow.operators.joins import dealt, spread_by
 from immoflow.operators.latest import join_null_safe, latest_copies, markup_hash
 from immoflow.operators.markup import parse_html
 from immoflow.sources.tables import read_table
@@ -76,7 +76,7 @@ B_SCHOOL_TAX = "Taxe scolaire"
 
 PAGE_KEY = ["source", "search_key", "page_no"]
 # Pages that one task parses, and that a Python worker turns into objects at a time.
-PAGES_PER_TASK, PAGES_AT_ONCE = 4000, 200
+PAGES_PER_TASK, PAGES_AT_ONCE = 1000, 200
 
 SEARCH_ROWS_SCHEMA = (
     "source string, search_key string, page_no int, fetched_at timestamp_ntz, _h bigint, _copy bigint, "
@@ -327,14 +327,17 @@ def _usable(source: str | None = None) -> Column:
 
 
 def latest_usable_details(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Parsed rows of the latest usable detail page per URL and source (ties: greatest markup)."""
+    """Parsed rows of the latest usable detail page per URL and source (ties: greatest markup).
+
+    They are dealt out evenly: typing their attributes takes longer than their few bytes suggest.
+    """
     rows = rows if rows is not None else detail_page_rows(pages).checkpoint(eager=True)
     usable = rows.where(_usable() & F.col("source").isin(SOURCE_A, SOURCE_B))
     raw = pages.where(F.col("kind") == "detail").select(
         "url", "source", "fetched_at", markup_hash().alias("_h"), F.monotonically_increasing_id().alias("_copy"), "html"
     )
     winners = latest_copies(usable, raw, ["url", "source"])
-    return join_null_safe(usable, winners, ["url", "source", "fetched_at", "_h", "_copy"], "left_semi")
+    return dealt(join_null_safe(usable, winners, ["url", "source", "fetched_at", "_h", "_copy"], "left_semi"), "url")
 
 
 def _last_wins_map(entries: Column) -> Column:

@@ -145,3 +145,9 @@ def test_pages_are_dealt_out_and_parsed_in_small_parts(spark):
     page = {"source": "A", "search_key": "k", "page_no": 1, "fetched_at": pd.Timestamp("2026-11-02"), "_h": 1, "_copy": 2, "html": "<p>no cards</p>"}
     frames = [len(f) for f in crawl._search_page_rows([pd.DataFrame([page] * 450)])]
     assert frames == [200, 200, 50]
+
+
+def test_few_detail_pages_are_typed_by_many_tasks(spark):
+    # A made-up page; its parsed rows are small, so Spark would hand all of them to one task.
+    page = spark.createDataFrame([page_row(URL_A.format(1), "A", "detail", "<p>no listing</p></html>")], PAGE_SCHEMA)
+    assert crawl.latest_usable_details(page).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
