@@ -107,6 +107,13 @@ def within_radius(
     return with_geodesic_km(pairs, lat, lon, t_lat, t_lon, "distance_km", places=("_pb", "_tb"), max_km=float(radius_km))
 
 
+def _squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squares of the straight distances between all places of ``a`` and all of ``b``, as one matrix product."""
+    ones = lambda x: np.ones((len(x), 1))
+    square = lambda x: (x * x).sum(axis=1, keepdims=True)
+    return np.hstack([a, square(a), ones(a)]) @ np.hstack([-2 * b, ones(b), square(b)]).T
+
+
 def _count(points: pa.Table, held: pa.Table, radius_km: float) -> pa.Table:
     """Targets of each kind within the radius of every point: key, kind and targets, where there are any.
 
@@ -133,9 +140,9 @@ def _count(points: pa.Table, held: pa.Table, radius_km: float) -> pa.Table:
         unsure = np.flatnonzero(~near & (away - wide <= most))
         step = max(1, DISTANCES // len(rows))
         for part in (unsure[i: i + step] for i in range(0, len(unsure), step)):
-            chords = chords_km(spots[rows], homes[part])
-            within = chords <= sure
-            r, c = np.nonzero(~within & (chords <= most))
+            squares = _squared_chords(spots[rows] - centre, homes[part] - centre)
+            within = squares <= math.copysign(sure**2, sure)
+            r, c = np.nonzero(within ^ (squares <= most**2))
             within[r, c] = geodesic_km_arrays(lat[rows[r]], lon[rows[r]], t_lat[part[c]], t_lon[part[c]]) <= radius_km
             for i in range(len(kinds)):
                 found[rows, i] += within[:, kind[part] == i].sum(axis=1)
