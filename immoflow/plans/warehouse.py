@@ -193,6 +193,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, batch_ts: dt.datetime =
     return store.current("fact_listings")
 
 
+def kept_facts(fact: DataFrame, urls: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``fact`` whose listing is still ``listed``; ``urls`` are the distinct URLs of the fact.
+
+    A listing has a fact row for each combination of amenities, so only URLs are shuffled. Few
+    listings are gone after a crawl; they are sent to where the facts are.
+    """
+    gone = urls.join(listed, "url", "left_anti").checkpoint(eager=True)
+    return fact.where("url is not null").join(broadcast_if_small(gone), "url", "left_anti")
+
+
 def follow_refresh(store: VersionedStore, tables: dict[str, str]) -> tuple[dict[str, str], dict[str, int]]:
     """Bring the fact up to date with the listing table and history that a refresh has written.
 
@@ -203,12 +213,13 @@ def follow_refresh(store: VersionedStore, tables: dict[str, str]) -> tuple[dict[
     read = store.spark.read.parquet
     old, history = store.current("fact_listings"), read(tables["history"])
     listed = read(tables["state"]).select("url")
-    added = history.where("state = 'new'").join(listed, "url", "left_semi").join(old.select("url"), "url", "left_anti")
+    urls = old.select("url").distinct().checkpoint(eager=True)
+    added = history.where("state = 'new'").join(listed, "url", "left_semi").join(urls, "url", "left_anti")
     dims = {name: store.current(name) for name in DIMENSIONS}
     after, batch_id = store.last_id("fact_id"), tables["history"].rsplit("/", 1)[1]
     dated = fact_table(dims | {"dim_listings": added}, STORED_ON, after).drop("created_at").join(
         added.select("url", F.col("update_date").alias("created_at")), "url")
-    fact = old.join(listed, "url", "left_semi").unionByName(dated).select(old.columns)
+    fact = kept_facts(old, urls, listed).unionByName(dated).select(old.columns)
     every = store.log("dim_listings", "history").select("dw_id").unionByName(history.select("dw_id"))
     path = write_fact(store, fact, dims | {"dim_listings": every}, batch_id)
     return {"fact_listings": path}, {"fact_id": highest(read(path), "fact_id", after)}

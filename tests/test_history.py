@@ -102,3 +102,10 @@ def test_appreciation(spark):
     got = {(r.postal_code, r.as_of.day): (r.listing_count, r.mean_price, r.price_ratio) for r in history.appreciation(days).collect()}
     assert got == {("A", 1): (2, 200.0, None), ("A", 2): (1, 300.0, 1.5), ("A", 3): (1, None, None), ("B", 1): (1, 0.0, None), ("B", 2): (1, 4.0, None),
                    ("C", 1): (1, 5.0, None), ("C", 3): (1, 10.0, None), ("D", 2): (1, None, None), ("D", 3): (1, 7.0, None)}
+
+
+def test_kept_facts_stay_where_they_are(spark):
+    fact = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "url string, fact_id long")
+    kept = warehouse.kept_facts(fact, fact.select("url").distinct(), spark.createDataFrame([("a",), ("c",)], "url string"))
+    assert sorted(r.fact_id for r in kept.collect()) == [1, 2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
