@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immoflow.llm.common import documents, map_slices, text_bytes
-from immoflow.llm.wordhash import SPACE, Spans, windows, words
+from immoflow.llm.wordhash import RUN_BYTES, SPACE, Spans, windows, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 
@@ -109,7 +109,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
     narrow = docs.select("doc_id", "text")
     kind = narrow.schema["doc_id"].dataType.simpleString()
-    return map_slices(narrow, rate, f"doc_id {kind}, " + ", ".join(f"{m} long" for m in [*MEASURES, "failed"]))
+    return map_slices(narrow, rate, f"doc_id {kind}, " + ", ".join(f"{m} long" for m in [*MEASURES, "failed"]), size=RUN_BYTES)
 
 
 def apply_policy(ledger: DataFrame, policy: str) -> DataFrame:
@@ -138,7 +138,7 @@ def keep_good(docs: DataFrame, policy: str = "web-1") -> DataFrame:
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(failed_bits(measure(batch.column("text"))) & mask == 0))
 
-    return map_slices(docs, keep, docs.schema)
+    return map_slices(docs, keep, docs.schema, size=RUN_BYTES)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from immoflow.llm import near_copies
+from immoflow.llm import near_copies, wordhash
 from immoflow.llm.common import broadcast_below, stored
 from immoflow.llm.components import components
 from tests.llm.rows import corpus, edited, prose, table
@@ -52,6 +53,20 @@ def test_groups_equal_a_full_comparison(spark, monkeypatch, blocks, frequent):
     assert got == expected(rows)
 
 
+def test_shingles_of_many_texts_need_little_memory(monkeypatch):
+    for table_of in ("_powers", "_inverses"):
+        monkeypatch.setattr(wordhash, table_of, np.ones(1, np.uint64))
+    texts = [prose(i, 3000).encode() for i in range(40)] * 8
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    tracemalloc.start()
+    sets = wordhash.shingle_sets(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(s.nbytes for s in sets) + 100 * wordhash.RUN_BYTES < 10 * len(data)
+    for text, found in zip(texts[:40], sets):
+        assert (found == wordhash.shingle_sets(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0]).all()
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(4)
     for trial in range(3000):
