@@ -10,7 +10,7 @@ import base64
 import hashlib
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +26,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _NEVER = 1 << 60
 # Pieces of more bytes are merged one by one.
 _WIDE = 32
+# Texts are encoded in runs of about so many bytes: their chunks take some 50 bytes of memory for each.
+RUN_BYTES = 512 * 1024
+# Chunks that one Python worker remembers, in about 80 MB, before it starts afresh.
+REMEMBERED = 500_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -113,26 +117,40 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-@lru_cache(maxsize=2)
-def _encoder(data: bytes, pattern: str) -> ChunkTable:
-    """For each chunk: its ids as text with a space before each, and the bytes they decode to."""
-    ranks = read_ranks(data)
-    merges, tokens = Merges(ranks), {rank: (f" {rank}", piece) for piece, rank in ranks.items()}
-    split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-
-    def encode(new: list[str]) -> Iterator[tuple[str, bytes]]:
-        found = [split.findall(chunk) for chunk in new]
+class Encoder:
+    """Ids of whole texts. Of each distinct chunk only the bytes of its ids are remembered, as 32-bit integers."""
+
+    def __init__(self, data: bytes, pattern: str):
+        ranks = read_ranks(data)
+        self.merges = Merges(ranks)
+        self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+        self.tokens = {rank: piece for piece, rank in ranks.items()}
+        self.numerals = {rank: str(rank) for rank in self.tokens}
+        self.chunks = ChunkTable(self._encode, REMEMBERED)
+
+    def _encode(self, new: list[str]) -> Iterator[bytes]:
+        found = [self.split.findall(chunk) for chunk in new]
         distinct = list(set().union(*found))
-        ids = dict(zip(distinct, merges([p.encode() for p in distinct])))
-        for pieces in found:
-            parts = [tokens[i] for p in pieces for i in ids[p]]
-            yield "".join([text for text, _ in parts]), b"".join([piece for _, piece in parts])
+        ids = {p: np.array(x, np.int32).tobytes() for p, x in zip(distinct, self.merges([p.encode() for p in distinct]))}
+        return (b"".join([ids[p] for p in pieces]) for pieces in found)
+
+    def __call__(self, texts: Iterable[str | None]) -> pa.ListArray:
+        """The ids of every text."""
+        found = [b"".join(parts) for parts in self.chunks(texts)]
+        offsets = np.cumsum([0, *[len(x) // 4 for x in found]], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))]))
 
-    return ChunkTable(encode)
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+@lru_cache(maxsize=2)
+def _encoder(data: bytes, pattern: str) -> Encoder:
+    return Encoder(data, pattern)
 
 
 def encode_text(text: str, data: bytes, pattern: str = PATTERN) -> list[int]:
-    return [int(i) for ids, _ in _encoder(data, pattern)([text])[0] for i in ids.split()]
+    return _encoder(data, pattern)([text])[0].as_py()
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
@@ -142,30 +160,30 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> D
     Only doc_id and text are read; repeated rows stay.
     """
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = _encoder(ranks, pattern)(batch.column("text").to_pylist())
-        ids = [[int(i) for part, _ in x for i in part.split()] for x in found]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([b"".join([p for _, p in x]).decode() for x in found])],
-            ["doc_id", "ids", "text"])
+        encoder = _encoder(ranks, pattern)
+        ids = encoder(batch.column("text").to_pylist())
+        decoded = pa.array([encoder.decode(x.values.to_numpy().tolist()).decode() for x in ids], pa.string())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "text"])
 
     narrow = docs.select("doc_id", "text")
-    return map_slices(narrow, encode, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+    return map_slices(narrow, encode, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string", size=RUN_BYTES)
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, without keeping either."""
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts, ids, decoded = [], [], []
-        for found in _encoder(ranks, pattern)(batch.column("text").to_pylist()):
-            line = "".join([x for x, _ in found])[1:].encode()
-            counts.append(line.count(b" ") + 1 if line else 0)
-            ids.append(hashlib.sha256(line).hexdigest())
-            decoded.append(hashlib.sha256(b"".join([x for _, x in found])).hexdigest())
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)],
+        encoder = _encoder(ranks, pattern)
+        counts, digests, decoded = [], [], []
+        for found in encoder(batch.column("text").to_pylist()):
+            ids = found.values.to_numpy().tolist()
+            counts.append(len(ids))
+            digests.append(hashlib.sha256(" ".join(map(encoder.numerals.__getitem__, ids)).encode()).hexdigest())
+            decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests), pa.array(decoded)],
                                           ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     narrow = docs.select("doc_id", "text")
-    return map_slices(narrow, encode, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_slices(narrow, encode, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string", size=RUN_BYTES)
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> bytes:

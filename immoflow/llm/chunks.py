@@ -25,16 +25,16 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkTable:
-    """Remembers what ``encode`` returned for each distinct chunk."""
+    """Remembers what ``encode`` returned for each distinct chunk, of about ``remembered`` chunks at most."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable], remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.known: dict[str, object] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> list[list]:
         """The encoded chunks of every text in order. Chunks new to the table are encoded together."""
         parts = [chunks(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         new = list(set().union(*parts).difference(self.known))
         self.known.update(zip(new, self.encode(new)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -43,3 +44,13 @@ def test_documents_round_trip(spark, ranks, library):
         assert r.n_tokens == len(ids) and r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert bpe.encode_documents(docs.where(F.lit(False)), ranks).count() == 0
+
+
+def test_a_remembered_chunk_takes_little_memory(ranks):
+    texts = [" ".join(f"w{i}x{part}" for i in range(50_000)) for part in range(2)]
+    bpe.encode_text(texts[0], ranks)
+    tracemalloc.start()
+    bpe.encode_text(texts[1], ranks)
+    taken, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert taken < 220 * 50_000
