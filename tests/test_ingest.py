@@ -109,6 +109,24 @@ def test_landing_folder_and_initial_load(spark, scratch):
     assert status["ligne_metro.xlsx"].startswith("unreadable")
 
 
+def test_a_large_export_is_split_unless_values_hold_newlines(spark, scratch):
+    # Made-up stops; the last file has a value that goes on after its line.
+    plain = "stop_name,stop_id\n" + "".join(f'"Arrêt ""{i}"", nord",{i}\n' for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, text, split in (("a", plain, True), ("b", plain.replace("\n", "\r\n"), True), ("c", plain + '"Deux\nlignes",3000\n', False)):
+            path = os.path.join(scratch, f"{name}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                fh.write(text)
+            got = read_headed_csv(spark, path, "metro_stops")
+            assert (got.rdd.getNumPartitions() > 1) == split
+            names = [r.stop_name for r in got.collect()]
+            assert sorted(names) == sorted([f'Arrêt "{i}", nord' for i in range(3000)] + ([] if split else ["Deux\nlignes"]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_append_by_name(spark, scratch):
     table = os.path.join(scratch, "t")
     spark.createDataFrame([(1, "a", 2.0)], "id int, s string, x double").write.parquet(table)
