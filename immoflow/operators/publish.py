@@ -66,11 +66,11 @@ class VersionedStore:
     def is_published(self, batch_id: str) -> bool:
         return any(m["batch_id"] == batch_id for m in self.markers())
 
-    def write(self, name: str, df: DataFrame, batch_id: str) -> str:
-        """Write one table version to a fresh path and return the path."""
+    def write(self, name: str, df: DataFrame, batch_id: str, options: dict[str, str] | None = None) -> str:
+        """Write one table version to a fresh path, with Parquet ``options``, and return the path."""
         safe = "".join(ch if ch.isalnum() else "_" for ch in batch_id)
         path = f"{self.root}/{name}/v_{safe}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**(options or {})).parquet(path)
         return path
 
     def write_partitioned(self, name: str, df: DataFrame, batch_id: str, column: str) -> str:

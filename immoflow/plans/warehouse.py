@@ -28,6 +28,8 @@ from immoflow.sources.tables import read_table
 STORED_ON = dt.datetime(2026, 11, 1)
 DIMENSIONS = ["dim_listings", "dim_lines", "dim_stops", "dim_chargers", "dim_parking"]
 
+# Neighbouring fact rows differ by one id and one amenity, so encoding differences leaves little to store.
+FACT_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 # Dimensions with surrogate keys.
 SURROGATES = {"dim_listings": "dw_id", "dim_lines": "dw_ligne_id", "dim_stops": "dw_arrets_id"}
@@ -139,7 +141,7 @@ def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def write_fact(store: VersionedStore, fact: DataFrame, dims: dict[str, DataFrame], batch_id: str) -> str:
     """Write a version of the fact; raises if it holds a key that no dimension row has."""
-    path = store.write("fact_listings", fact, batch_id)
+    path = store.write("fact_listings", fact, batch_id, FACT_FORMAT)
     orphans = orphan_keys(store.spark.read.parquet(path), dims).where("orphan_keys > 0").collect()
     if orphans:
         raise ValueError(f"fact keys without a dimension row: {orphans}")

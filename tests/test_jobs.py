@@ -186,3 +186,14 @@ def test_market_changes_count_every_url_not_stored(spark, sf):
     got = {r.fsa: r.new_listings for r in changes.market_changes_by_fsa(spark, sf).collect() if r.new_listings}
     assert got == Counter(f for u, f in fsa.items() if u not in stored and f)
 
+
+
+def test_fact_takes_few_bytes_a_row(spark, scratch):
+    # 2,000 made-up listings with 100 combinations of amenities each.
+    fact = spark.range(0, 200_000, 1, 1).selectExpr(
+        "id + 1 as fact_id", "concat('https://example.com/listing-', id div 100) as url", "id div 100 as logement_id", "id % 10 as metro_ligne_id",
+        "cast(null as long) as metro_arret_id", "cast(id % 100 div 10 as string) as borne_id", "cast(null as long) as stationnement_id")
+    dims = {name: spark.range(n).withColumnRenamed("id", key) for (name, key), n in zip(warehouse.FACT_KEYS.values(), (2000, 10, 1, 10, 1))}
+    path = warehouse.write_fact(VersionedStore(spark, scratch), fact, dims, "made-up")
+    assert rows_of(spark.read.parquet(path).limit(500).toPandas()) == rows_of(fact.limit(500).toPandas())
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet")) < 2 * 200_000
